@@ -103,14 +103,22 @@ def top_in_year(reviews: DataFrame, key: str, year: int = 2018, k: int = 10) ->
 def review_summary(reviews: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
     """One row: n_review, n_review_<year>, n_user, top10_user, n_business, top10_business.
 
-    Two grouped counts (per user, per business) carry everything: totals are sums of the per-user
-    counts, distinct counts are their row counts, and each top list is a top-k of them. The two
-    one-row halves are combined by a union and a one-row aggregate.
+    Two grouped counts (per user, per business) carry everything; see :func:`summary_from_counts`.
     """
     per_user = reviews.groupBy("user_id").agg(
         F.count("*").alias("n_review"),
         F.count_if(review_year("date") == F.lit(year)).alias("n_in_year"))
-    per_business = reviews_per_business(reviews)
+    return summary_from_counts(per_user, reviews_per_business(reviews), year, k)
+
+
+def summary_from_counts(per_user: DataFrame, per_business: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
+    """The review summary from per-user counts (user_id, n_review, n_in_year) and per-business
+    counts (business_id, n_review).
+
+    Totals are sums of the per-user counts, distinct counts are the two tables' row counts, and
+    each top list is a top-k of one table. The one-row parts are combined by a union and a
+    one-row aggregate, never by a join.
+    """
     user_totals = per_user.agg(
         F.coalesce(F.sum("n_review"), F.lit(0)).cast("long").alias("n_review"),
         F.coalesce(F.sum("n_in_year"), F.lit(0)).cast("long").alias(f"n_review_{year}"),
@@ -119,7 +127,8 @@ def review_summary(reviews: DataFrame, year: int = 2018, k: int = 10) -> DataFra
                                   count_then_key("n_review", "user_id"), k),
                             "user_id", name="top10_user")
     business_totals = per_business.agg(F.count("*").alias("n_business"))
-    top_business = ranked_pairs(top_k(per_business, count_then_key("n_review", "business_id"), k),
+    top_business = ranked_pairs(top_k(per_business.select("business_id", "n_review"),
+                                      count_then_key("n_review", "business_id"), k),
                                 "business_id", name="top10_business")
     columns = ["n_review", f"n_review_{year}", "n_user", "top10_user", "n_business", "top10_business"]
     parts = [user_totals, top_user, business_totals, top_business]

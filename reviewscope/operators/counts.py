@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.functions.dates import review_year
-from reviewscope.functions.pairs import ranked_pairs
 from reviewscope.functions.text import code_point_length
-from reviewscope.operators.ranking import count_then_key, top_k, top_k_with_position, with_position
+from reviewscope.operators.ranking import count_then_key, top_k, top_k_per_group, top_k_with_position, with_position
 from reviewscope.schemas import REVIEW_COLUMNS
 
 
@@ -100,48 +99,64 @@ def top_in_year(reviews: DataFrame, key: str, year: int = 2018, k: int = 10) ->
     return top_k_with_position(counts, count_then_key("n_review", key), k)
 
 
-def review_summary(reviews: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
-    """One row: n_review, n_review_<year>, n_user, top10_user, n_business, top10_business.
+def key_counts(reviews: DataFrame, year: int = 2018) -> DataFrame:
+    """(kind, key, n_review, n_in_year): review counts per user (kind 'user') and per business
+    (kind 'business') from one scan and one shuffle.
 
-    Two grouped counts (per user, per business) carry everything; see :func:`summary_from_counts`.
+    Each review becomes two rows, one per key kind, so both groupings share the input scan
+    (and, for JSON input, the parse); partial aggregation combines them inside each task.
     """
-    per_user = reviews.groupBy("user_id").agg(
-        F.count("*").alias("n_review"),
-        F.count_if(review_year("date") == F.lit(year)).alias("n_in_year"))
-    return summary_from_counts(per_user, reviews_per_business(reviews), year, k)
+    in_year = (review_year("date") == F.lit(year)).cast("int")
+    keyed = reviews.select(F.explode(F.array(
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key"), in_year.alias("in_year")),
+        F.struct(F.lit("business").alias("kind"), F.col("business_id").alias("key"), in_year.alias("in_year")),
+    )).alias("k")).select("k.*")
+    return keyed.groupBy("kind", "key").agg(
+        F.count("*").alias("n_review"), F.coalesce(F.sum("in_year"), F.lit(0)).cast("long").alias("n_in_year"))
 
 
-def summary_from_counts(per_user: DataFrame, per_business: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
-    """The review summary from per-user counts (user_id, n_review, n_in_year) and per-business
-    counts (business_id, n_review).
+def summary_from_key_counts(state: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
+    """The review summary from a :func:`key_counts` table.
 
-    Totals are sums of the per-user counts, distinct counts are the two tables' row counts, and
-    each top list is a top-k of one table. The one-row parts are combined by a union and a
-    one-row aggregate, never by a join.
+    Neither part filters the table, so both read the same aggregate and Spark computes it once:
+    the totals are conditional sums over it, and the top lists come from a top-k per kind (a
+    window that keeps at most k rows per kind in each task before its shuffle).
     """
-    user_totals = per_user.agg(
-        F.coalesce(F.sum("n_review"), F.lit(0)).cast("long").alias("n_review"),
-        F.coalesce(F.sum("n_in_year"), F.lit(0)).cast("long").alias(f"n_review_{year}"),
-        F.count("*").alias("n_user"))
-    top_user = ranked_pairs(top_k(per_user.select("user_id", "n_review"),
-                                  count_then_key("n_review", "user_id"), k),
-                            "user_id", name="top10_user")
-    business_totals = per_business.agg(F.count("*").alias("n_business"))
-    top_business = ranked_pairs(top_k(per_business.select("business_id", "n_review"),
-                                      count_then_key("n_review", "business_id"), k),
-                                "business_id", name="top10_business")
+    is_user = F.col("kind") == "user"
+    totals = state.agg(
+        F.coalesce(F.sum(F.when(is_user, F.col("n_review"))), F.lit(0)).cast("long").alias("n_review"),
+        F.coalesce(F.sum(F.when(is_user, F.col("n_in_year"))), F.lit(0)).cast("long").alias(f"n_review_{year}"),
+        F.count_if(is_user).alias("n_user"),
+        F.count_if(~is_user).alias("n_business"))
+    tops = top_k_per_group(state, ["kind"], count_then_key("n_review", "key"), k)
+
+    def pairs(kind: str, key: str):
+        # The item carries n_in_year so that both parts need the same aggregate columns; the
+        # two aggregates are then identical and Spark computes them once.
+        item = F.struct((-F.col("n_review")).alias("_count_desc"), F.col("key").isNull().alias("_key_null"),
+                        F.col("key").alias(key), F.col("n_review").alias("n_review"),
+                        F.col("n_in_year").alias("_n_in_year"))
+        packed = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, item)))
+        return F.transform(packed, lambda x: F.struct(x[key].alias(key), x["n_review"].alias("n_review")))
+
+    lists = tops.agg(pairs("user", "user_id").alias("top10_user"), pairs("business", "business_id").alias("top10_business"))
     columns = ["n_review", f"n_review_{year}", "n_user", "top10_user", "n_business", "top10_business"]
-    parts = [user_totals, top_user, business_totals, top_business]
-    schema = {f.name: f.dataType for p in parts for f in p.schema.fields}
+    schema = {f.name: f.dataType for p in (totals, lists) for f in p.schema.fields}
 
     def padded(part: DataFrame) -> DataFrame:
         have = set(part.columns)
         return part.select(*[F.col(c) if c in have else F.lit(None).cast(schema[c]).alias(c) for c in columns])
 
-    stacked = padded(parts[0])
-    for part in parts[1:]:
-        stacked = stacked.unionByName(padded(part))
-    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+    return padded(totals).unionByName(padded(lists)).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+
+
+def review_summary(reviews: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
+    """One row: n_review, n_review_<year>, n_user, top10_user, n_business, top10_business.
+
+    One grouped count of (kind, key) pairs carries everything; see :func:`key_counts` and
+    :func:`summary_from_key_counts`.
+    """
+    return summary_from_key_counts(key_counts(reviews, year), year, k)
 
 
 def reviews_per_year(reviews: DataFrame) -> DataFrame:

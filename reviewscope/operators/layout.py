@@ -6,7 +6,10 @@ Spark's own repartitioning; the counting itself always runs first, with map-side
 only one row per business (not every review) moves to the chosen layout.
 
 * default: as Spark places the aggregate (adaptive execution may coalesce partitions);
-* hash: ``repartition(n, business_id)``, Murmur3 hash of the id modulo n;
+* hash: Murmur3 hash of the id modulo n (the placement of ``repartition(n, business_id)``),
+  given as an explicit partition id: a plain hash repartition on the aggregation key is
+  dropped by the planner as redundant, and the aggregate's own shuffle may then be coalesced
+  by adaptive execution to fewer than n partitions;
 * first_char: partition = first code point of the id modulo n (null and empty ids in 0), placed
   exactly with ``repartitionById``;
 * range: ``repartitionByRange`` on the ranking order, so partitions hold consecutive ranks.
@@ -38,9 +41,15 @@ def layout_default(reviews: DataFrame) -> DataFrame:
     return _with_partition(reviews_per_business(reviews))
 
 
+def hash_bucket(key="business_id", n: int = 8) -> Column:
+    """Murmur3 hash of ``key`` modulo n, the partition Spark's hash partitioning picks."""
+    c = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.hash(c), F.lit(n)).cast("int")
+
+
 def layout_hash(reviews: DataFrame, n: int = 8) -> DataFrame:
-    """Per-business counts hash-partitioned on the id into n partitions."""
-    return _with_partition(reviews_per_business(reviews).repartition(n, "business_id"))
+    """Per-business counts hash-partitioned on the id into exactly n partitions."""
+    return _with_partition(place(reviews, "hash", n))
 
 
 def layout_first_char(reviews: DataFrame, n: int = 8) -> DataFrame:
@@ -62,7 +71,7 @@ def place(reviews: DataFrame, layout: str, n: int | None = None) -> DataFrame:
     if layout == "default":
         return reviews_per_business(reviews)
     if layout == "hash":
-        return reviews_per_business(reviews).repartition(n, "business_id")
+        return reviews_per_business(reviews).repartitionById(n, hash_bucket("business_id", n))
     if layout == "first_char":
         return reviews_per_business(reviews).repartitionById(n, first_char_bucket("business_id", n))
     if layout == "range":

@@ -49,7 +49,9 @@ def city_ratings_job(spark: SparkSession, reviews_path: str, businesses_path: st
     """Write every city's mean rating, best first, as ``city,stars`` CSV to ``output_path``."""
     reviews = read_reviews_input(spark, reviews_path, fmt)
     businesses = read_businesses_input(spark, businesses_path, fmt)
-    ranked = cities.rank_cities(reviews, businesses)
+    work_dir(spark)
+    # One row per city: stored once in the shared folder, then written and returned from there.
+    ranked = cities.rank_cities(reviews, businesses).checkpoint(eager=True)
     sinks.write_city_csv(ranked, output_path)
     return ranked
 
@@ -59,7 +61,8 @@ def top_cities_job(spark: SparkSession, reviews_path: str, businesses_path: str,
     """Write the k best-rated cities as ``city,stars`` CSV to ``output_path``."""
     reviews = read_reviews_input(spark, reviews_path, fmt)
     businesses = read_businesses_input(spark, businesses_path, fmt)
-    top = cities.top_cities(reviews, businesses, k)
+    work_dir(spark)
+    top = cities.top_cities(reviews, businesses, k).checkpoint(eager=True)
     sinks.write_city_csv(top, output_path)
     return top
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewscope.functions.pairs import pairs_as_json, ranked_pairs as fold_pairs
 from reviewscope.operators import counts
 from reviewscope.sources.tables import load_reviews
 
@@ -266,3 +267,19 @@ def _null_profile_sql() -> str:
 
 
 COLUMN_NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def ranked_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten most active reviewers as the JSON text ``[["id", count], ...]``."""
+    top = counts.top_users(load_reviews(spark, tables_dir), k)
+    folded = fold_pairs(top, "user_id", name="pairs")
+    return folded.select(pairs_as_json("pairs", "user_id").alias("top10_user"))
+
+
+RANKED_PAIRS_SQL = """
+SELECT '[' || coalesce(string_agg('[' || CASE WHEN user_id IS NULL THEN 'null' ELSE '"' || user_id || '"' END
+                                  || ',' || n_review || ']', ',' ORDER BY n_review DESC, user_id ASC NULLS LAST), '')
+       || ']' AS top10_user
+FROM (SELECT user_id, count(*) AS n_review FROM reviews GROUP BY user_id
+      ORDER BY n_review DESC, user_id ASC NULLS LAST LIMIT 10)
+"""

@@ -24,6 +24,7 @@ CASES = [
     (reviews, "top_users_in_year", "TOP_USERS_IN_YEAR_SQL"),
     (reviews, "top_businesses_in_year", "TOP_BUSINESSES_IN_YEAR_SQL"),
     (reviews, "review_summary", "REVIEW_SUMMARY_SQL"),
+    (reviews, "ranked_pairs", "RANKED_PAIRS_SQL"),
     (reviews, "reviews_per_year", "REVIEWS_PER_YEAR_SQL"),
     (reviews, "summary_by_year", "SUMMARY_BY_YEAR_SQL"),
     (reviews, "business_star_stats", "BUSINESS_STAR_STATS_SQL"),

@@ -188,9 +188,8 @@ def vote_totals_per_business(reviews: DataFrame) -> DataFrame:
 def star_distribution(reviews: DataFrame) -> DataFrame:
     """Per rating value (null one value): rows and their share of all rows."""
     per_star = reviews.groupBy("stars").agg(F.count("*").alias("n_review"))
-    total = reviews.agg(F.count("*").alias("_total"))
-    return (attach_single_row(per_star, total)
-            .select("stars", "n_review", (F.col("n_review") / F.col("_total")).alias("share")))
+    total = reviews.agg(F.count("*")).scalar()
+    return per_star.select("stars", "n_review", (F.col("n_review") / total).alias("share"))
 
 
 def text_length_by_stars(reviews: DataFrame) -> DataFrame:
@@ -204,8 +203,8 @@ def text_length_by_stars(reviews: DataFrame) -> DataFrame:
 def business_skew_profile(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The k businesses holding the most rows, with their share and cumulative share."""
     top = top_k_with_position(reviews_per_business(reviews), count_then_key("n_review", "business_id"), k)
-    total = reviews.agg(F.count("*").alias("_total"))
-    with_share = attach_single_row(top, total).withColumn("share", F.col("n_review") / F.col("_total"))
+    total = reviews.agg(F.count("*")).scalar()
+    with_share = top.withColumn("share", F.col("n_review") / total)
     running = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     return with_share.select("business_id", "n_review", "position", "share",
                              F.sum("share").over(running).alias("cum_share"))
@@ -227,11 +226,3 @@ def column_null_profile(reviews: DataFrame) -> DataFrame:
     return counts.selectExpr(
         f"stack({len(REVIEW_COLUMNS)}, {entries}) AS (column_name, n_null, n_blank)", "_rows AS n_rows"
     ).select("column_name", "n_rows", "n_null", "n_blank")
-
-
-def attach_single_row(df: DataFrame, single_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row frame (a global aggregate) to every row of ``df``.
-
-    The one-row side is broadcast; its size is one row by construction.
-    """
-    return df.join(F.broadcast(single_row), how="left_outer", on=F.lit(True))

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from reviewscope.functions.text import code_point_length
 from reviewscope.operators.cities import business_cities
-from reviewscope.operators.counts import attach_single_row
 
 
 def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = 0.01) -> DataFrame:
@@ -103,9 +102,9 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, counters: int
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
         _misra_gries(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("kind", "key").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("kind") == "total").agg(F.sum("count").alias("_n"))
-    candidates = attach_single_row(merged.where(F.col("kind") == "counter"), total)
-    slack = F.col("_n") / F.lit(counters + 1)
-    threshold = F.lit(support) * F.col("_n") - slack
+    n = merged.where(F.col("kind") == "total").agg(F.sum("count")).scalar()
+    candidates = merged.where(F.col("kind") == "counter")
+    slack = n / F.lit(counters + 1)
+    threshold = F.lit(support) * n - slack
     return (candidates.where(F.col("count") >= threshold)
             .select(F.col("key").alias(key), F.round(F.col("count") + slack / 2).cast("long").alias("est_count")))

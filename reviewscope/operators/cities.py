@@ -5,7 +5,8 @@ unknown businesses drop, and a business row repeated m times multiplies its revi
 copy taking that row's city. City names are kept verbatim; the empty string is a city and null
 is one group.
 
-Only :func:`join_review_city` returns joined rows. Every per-city figure is computed on
+Only :func:`join_review_city` returns joined rows; it and the (user, business) join of
+:func:`user_reach` spread hot businesses over several tasks. Every per-city figure is computed on
 **pre-aggregated** reviews instead: reviews are first reduced to one row per business (or per
 business and rating, year, user), and only those rows meet the business table. The hot business
 that holds a tenth of all reviews becomes one row before the join, so the join moves
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.dates import review_year
+from reviewscope.operators.joins import skew_split_join
 from reviewscope.operators.ranking import count_then_key, top_k_per_group, top_k_with_position, with_position
 
 
@@ -28,16 +30,16 @@ def business_cities(businesses: DataFrame) -> DataFrame:
     return businesses.select("business_id", "city").where(F.col("business_id").isNotNull())
 
 
-def join_review_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def join_review_city(reviews: DataFrame, businesses: DataFrame, hot_share: float = 0.001,
+                     salts: int = 32) -> DataFrame:
     """(business_id, stars, city) for every matching pair of review and business rows.
 
-    The row-level join cannot be pre-aggregated; adaptive execution splits the partition of a
-    hot business into several tasks at run time (skew join), and turns the join into a
-    broadcast when the business side measures small.
+    The row-level join cannot be pre-aggregated, so businesses holding at least ``hot_share``
+    of the reviews are spread over ``salts`` tasks (see :func:`skew_split_join`).
     """
-    return (reviews.select("business_id", "stars")
-            .join(business_cities(businesses), "business_id", "inner")
-            .select("business_id", "stars", "city"))
+    ratings = reviews.select("business_id", "stars").where(F.col("business_id").isNotNull())
+    joined = skew_split_join(ratings, business_cities(businesses), "business_id", hot_share, salts)
+    return joined.select("business_id", "stars", "city")
 
 
 def _per_business(reviews: DataFrame, keys=()) -> DataFrame:
@@ -130,8 +132,9 @@ def user_reach(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     pairs = reviews.groupBy("user_id", "business_id").agg(F.count("*").alias("_rows"))
     per_user = pairs.groupBy("user_id").agg(
         F.sum("_rows").cast("long").alias("n_review"), F.count("*").alias("n_business"))
-    cities = (pairs.where(F.col("business_id").isNotNull()).select("user_id", "business_id")
-              .join(business_cities(businesses).where(F.col("city").isNotNull()), "business_id", "inner")
+    user_businesses = pairs.where(F.col("business_id").isNotNull()).select("user_id", "business_id")
+    named = business_cities(businesses).where(F.col("city").isNotNull())
+    cities = (skew_split_join(user_businesses, named, "business_id")
               .groupBy(F.col("user_id").alias("_city_user"))
               .agg(F.count_distinct("city").alias("n_city")))
     return (per_user.join(cities, F.col("user_id").eqNullSafe(F.col("_city_user")), "left")

@@ -29,12 +29,12 @@ LINE_COLUMNS = ["line_id", "file_name", "line_no", "arrived_at"]
 _SPARK_TYPE = {"string": "string", "number": "double", "integer": "bigint"}
 
 
-def _stage(lines: DataFrame, fields, allow_arrays: bool) -> tuple[DataFrame, Column]:
+def _stage(lines: DataFrame, fields, allow_arrays: bool, column: str = "value") -> tuple[DataFrame, Column]:
     """Lines with ``outcome`` and helper columns, and the expression of their records."""
     staged = (lines
-              .withColumn("_json", F.try_parse_json("value"))
-              .withColumn("_head", first_char("value"))
-              .withColumn("_tail", last_char("value")))
+              .withColumn("_json", F.try_parse_json(column))
+              .withColumn("_head", first_char(column))
+              .withColumn("_tail", last_char(column)))
     types = type_names("_json", "_head", fields)
     staged = staged.select("*", *[t.alias(f"_t_{name}") for name, t in types.items()])
     staged = staged.withColumn("_fits", kinds_match({n: f"_t_{n}" for n in types}, fields))
@@ -46,7 +46,7 @@ def _stage(lines: DataFrame, fields, allow_arrays: bool) -> tuple[DataFrame, Col
         all_objects, all_fit = array_checks("_head", "_elements", fields)
         staged = staged.withColumn("_arr_objects", all_objects).withColumn("_arr_fits", all_fit)
         array_parts = ("_arr_objects", "_arr_fits")
-    staged = staged.withColumn("outcome", outcome_of("value", "_json", "_head", "_tail", "_fits", *array_parts))
+    staged = staged.withColumn("outcome", outcome_of(column, "_json", "_head", "_tail", "_fits", *array_parts))
     return staged, objects_of("_json", "_head", elements, fields, allow_arrays)
 
 
@@ -56,22 +56,22 @@ def _bad_entry(fields) -> Column:
                             *[F.lit(None).cast(_SPARK_TYPE[kind]).alias(name) for name, kind in fields]))
 
 
-def line_outcomes(lines: DataFrame, fields, allow_arrays: bool = True) -> DataFrame:
+def line_outcomes(lines: DataFrame, fields, allow_arrays: bool = True, column: str = "value") -> DataFrame:
     """Every line of a feed with its ``outcome``: 'blank', 'good', 'malformed', 'not_object'
     or 'wrong_type'."""
-    staged, _ = _stage(lines, fields, allow_arrays)
+    staged, _ = _stage(lines, fields, allow_arrays, column)
     return staged.select(*lines.columns, "outcome")
 
 
 def feed_entries(lines: DataFrame, fields, keep=tuple(LINE_COLUMNS), allow_arrays: bool = True,
-                 strict: bool = False) -> DataFrame:
+                 strict: bool = False, column: str = "value") -> DataFrame:
     """One row per object of every good line and one row per bad line; blank lines give none.
 
     Columns: ``keep``, ``object_pos`` (position in the line, from 0), ``outcome`` ('good' or
     the bad reason) and the typed ``fields`` (null on bad lines). With ``strict``, a bad line
     fails the job instead.
     """
-    staged, records = _stage(lines, fields, allow_arrays)
+    staged, records = _stage(lines, fields, allow_arrays, column)
     if strict:
         where = F.col("line_id").cast("string") if "line_id" in lines.columns else F.lit("?")
         other = F.raise_error(F.concat(F.lit("bad feed line "), F.coalesce(where, F.lit("?")),
@@ -86,13 +86,14 @@ def feed_entries(lines: DataFrame, fields, keep=tuple(LINE_COLUMNS), allow_array
                            *[F.col(f"entry.{name}").alias(name) for name, _ in fields])
 
 
-def parse_strict(lines: DataFrame, fields, keep=("line_id",), allow_arrays: bool = True) -> DataFrame:
+def parse_strict(lines: DataFrame, fields, keep=("line_id",), allow_arrays: bool = True,
+                 column: str = "value") -> DataFrame:
     """Typed rows of a feed; a bad non-blank line fails the job that reads the result.
 
     Blank lines give no row. Each object of a good line gives one row with the columns in
     ``keep`` (default ``line_id``) and the typed ``fields``.
     """
-    entries = feed_entries(lines, fields, keep, allow_arrays, strict=True)
+    entries = feed_entries(lines, fields, keep, allow_arrays, strict=True, column=column)
     return entries.select(*keep, *[name for name, _ in fields])
 
 
@@ -124,10 +125,10 @@ def read_businesses_feed(business_lines: DataFrame) -> DataFrame:
     return parse_strict(business_lines, BUSINESS_CITY_FIELDS)
 
 
-def extract_json_fields(lines: DataFrame, fields) -> DataFrame:
-    """``line_id`` and the typed ``fields`` of every non-blank line, each of which must be one
-    JSON object; any other line fails the job."""
-    return parse_strict(lines, fields, allow_arrays=False)
+def extract_json_fields(lines: DataFrame, fields, column: str = "value", keep=("line_id",)) -> DataFrame:
+    """``keep`` columns and the typed ``fields`` pulled from the JSON text in ``column`` of every
+    non-blank row, each of which must be one JSON object; any other row fails the job."""
+    return parse_strict(lines, fields, keep=keep, allow_arrays=False, column=column)
 
 
 def read_json_lines(spark: SparkSession, path: str, fields) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.dates import review_year
+from reviewscope.functions.text import city_key
 from reviewscope.operators.joins import skew_split_join
 from reviewscope.operators.ranking import count_then_key, top_k_per_group, top_k_with_position, with_position
 
@@ -88,6 +89,19 @@ def city_review_stats(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         _mean().alias("avg_stars"))
 
 
+def city_key_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per normalised city name (outer white space trimmed, inner runs made one space,
+    lower-cased; null and empty names left out): joined reviews, distinct raw spellings among
+    them and their mean rating. This is the grouping that verbatim city names split."""
+    named = (business_cities(businesses).where(F.col("city").isNotNull())
+             .withColumn("city_key", city_key("city")).where(F.col("city_key") != ""))
+    joined = _per_business(reviews).join(named, "business_id", "inner")
+    return joined.groupBy("city_key").agg(
+        F.sum("_rows").cast("long").alias("n_review"),
+        F.count_distinct("city").alias("n_spellings"),
+        _mean().alias("avg_stars"))
+
+
 def city_star_histogram(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per (city, stars), null stars one value: the number of joined reviews."""
     per = (reviews.where(F.col("business_id").isNotNull())

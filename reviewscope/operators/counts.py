@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.functions.dates import review_year
+from reviewscope.functions.dates import is_valid_posting_time, review_year
 from reviewscope.functions.text import code_point_length
 from reviewscope.operators.ranking import count_then_key, top_k, top_k_per_group, top_k_with_position, with_position
 from reviewscope.schemas import REVIEW_COLUMNS
@@ -165,6 +165,13 @@ def reviews_per_year(reviews: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n_review"), F.avg("stars").alias("avg_stars")))
 
 
+def review_counts_per_month(reviews: DataFrame) -> DataFrame:
+    """Per posting month (yyyy-MM of reviews with a valid posting time): rows and mean rating."""
+    dated = reviews.where(is_valid_posting_time("date"))
+    return (dated.groupBy(F.substring("date", 1, 7).alias("month"))
+            .agg(F.count("*").alias("n_review"), F.avg("stars").alias("avg_stars")))
+
+
 def summary_by_year(reviews: DataFrame) -> DataFrame:
     """Per year: reviews, distinct users and distinct businesses (null counting as one)."""
     return (with_review_year(reviews).groupBy("year")

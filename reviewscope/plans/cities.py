@@ -57,6 +57,19 @@ FROM {_JOINED} GROUP BY city
 """
 
 
+def city_key_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cities.city_key_ratings(*_inputs(spark, tables_dir))
+
+
+CITY_KEY_RATINGS_SQL = f"""
+SELECT city_key, count(*) AS n_review, count(DISTINCT city) AS n_spellings, avg(stars) AS avg_stars
+FROM (SELECT *, lower(regexp_replace(regexp_replace(city, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS city_key
+      FROM {_JOINED} WHERE city IS NOT NULL)
+WHERE city_key <> ''
+GROUP BY city_key
+"""
+
+
 def city_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.city_star_histogram(*_inputs(spark, tables_dir))
 

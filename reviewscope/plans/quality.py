@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.operators import quality
+from reviewscope.plans.reviews import VALID_DATE_SQL
 from reviewscope.session import new_output_dir
 from reviewscope.sources.sinks import write_table
 from reviewscope.sources.tables import load_businesses, load_reviews
 
-# A valid posting time: the exact shape yyyy-MM-dd HH:mm:ss on a real calendar day.
-VALID_DATE_SQL = ("(regexp_full_match(date, '\\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\\d|3[01]) "
-                  "([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d') AND try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
 _ALL_REVIEW_COLUMNS = "review_id, user_id, business_id, stars, useful, funny, cool, text, date"
 
 

@@ -16,6 +16,9 @@ from reviewscope.sources.tables import load_reviews
 
 # The numeric year of a review: the integer before the first '-' of its date text.
 YEAR_SQL = "TRY_CAST(split_part(date, '-', 1) AS INTEGER)"
+# A valid posting time: the exact shape yyyy-MM-dd HH:mm:ss on a real calendar day.
+VALID_DATE_SQL = ("(regexp_full_match(date, '\\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\\d|3[01]) "
+                  "([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d') AND try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
 
 
 def review_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,6 +183,16 @@ SELECT {YEAR_SQL} AS year, count(*) AS n_review, avg(stars) AS avg_stars FROM re
 """
 
 
+def review_counts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts.review_counts_per_month(load_reviews(spark, tables_dir))
+
+
+REVIEW_COUNTS_PER_MONTH_SQL = f"""
+SELECT substr(date, 1, 7) AS month, count(*) AS n_review, avg(stars) AS avg_stars
+FROM reviews WHERE {VALID_DATE_SQL} GROUP BY 1
+"""
+
+
 def summary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.summary_by_year(load_reviews(spark, tables_dir))
 

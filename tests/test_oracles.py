@@ -27,6 +27,7 @@ CASES = [
     (reviews, "ranked_pairs", "RANKED_PAIRS_SQL"),
     (reviews, "reviews_per_year", "REVIEWS_PER_YEAR_SQL"),
     (reviews, "summary_by_year", "SUMMARY_BY_YEAR_SQL"),
+    (reviews, "review_counts_per_month", "REVIEW_COUNTS_PER_MONTH_SQL"),
     (reviews, "business_star_stats", "BUSINESS_STAR_STATS_SQL"),
     (reviews, "vote_totals_per_business", "VOTE_TOTALS_PER_BUSINESS_SQL"),
     (reviews, "star_distribution", "STAR_DISTRIBUTION_SQL"),
@@ -39,6 +40,7 @@ CASES = [
     (cities, "top_cities", "TOP_CITIES_SQL"),
     (cities, "city_review_stats", "CITY_REVIEW_STATS_SQL"),
     (cities, "city_star_histogram", "CITY_STAR_HISTOGRAM_SQL"),
+    (cities, "city_key_ratings", "CITY_KEY_RATINGS_SQL"),
     (cities, "city_year_ratings", "CITY_YEAR_RATINGS_SQL"),
     (cities, "top_businesses_per_city", "TOP_BUSINESSES_PER_CITY_SQL"),
     (cities, "top_cities_by_review_count", "TOP_CITIES_BY_REVIEW_COUNT_SQL"),

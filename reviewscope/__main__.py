@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from reviewscope.plans import jobs
 from reviewscope.session import build_session
 
@@ -30,6 +32,7 @@ def main(argv=None) -> None:
         p.add_argument("--format", default="json", choices=["json", "parquet"])
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     spark = build_session()
     if args.job == "summary":
         jobs.review_summary_job(spark, args.reviews, args.output, args.year, fmt=args.format)
@@ -39,7 +42,8 @@ def main(argv=None) -> None:
         jobs.top_cities_job(spark, args.reviews, args.businesses, args.output, args.top, fmt=args.format)
     else:
         jobs.city_ratings_job(spark, args.reviews, args.businesses, args.output, fmt=args.format)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":

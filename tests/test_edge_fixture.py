@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql.utils import AnalysisException
 
 from reviewscope.operators import cities, counts, layout
 from reviewscope.plans import jobs
@@ -162,4 +161,3 @@ def test_unknown_layout_is_refused(fixture_frames):
     reviews, _ = fixture_frames
     with pytest.raises(ValueError):
         layout.place(reviews, "round_robin", 4)
-    assert AnalysisException is not None

@@ -6,7 +6,8 @@ copy taking that row's city. City names are kept verbatim; the empty string is a
 is one group.
 
 Only :func:`join_review_city` returns joined rows; it and the (user, business) join of
-:func:`user_reach` spread hot businesses over several tasks. Every per-city figure is computed on
+:func:`user_reach` keep hot businesses spread over several tasks (adaptive skew-join splitting,
+or salting where that is off). Every per-city figure is computed on
 **pre-aggregated** reviews instead: reviews are first reduced to one row per business (or per
 business and rating, year, user), and only those rows meet the business table. The hot business
 that holds a tenth of all reviews becomes one row before the join, so the join moves
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions.dates import review_year
 from reviewscope.functions.text import city_key
-from reviewscope.operators.joins import skew_split_join
+from reviewscope.operators.joins import balanced_join
 from reviewscope.operators.ranking import count_then_key, top_k_per_group, top_k_with_position, with_position
 
 
@@ -31,15 +32,14 @@ def business_cities(businesses: DataFrame) -> DataFrame:
     return businesses.select("business_id", "city").where(F.col("business_id").isNotNull())
 
 
-def join_review_city(reviews: DataFrame, businesses: DataFrame, hot_share: float = 0.001,
-                     salts: int = 32) -> DataFrame:
+def join_review_city(reviews: DataFrame, businesses: DataFrame, salt: bool | None = None) -> DataFrame:
     """(business_id, stars, city) for every matching pair of review and business rows.
 
-    The row-level join cannot be pre-aggregated, so businesses holding at least ``hot_share``
-    of the reviews are spread over ``salts`` tasks (see :func:`skew_split_join`).
+    The row-level join cannot be pre-aggregated; a hot business is split over several tasks,
+    at run time by adaptive execution or by salting (see :func:`balanced_join`).
     """
     ratings = reviews.select("business_id", "stars").where(F.col("business_id").isNotNull())
-    joined = skew_split_join(ratings, business_cities(businesses), "business_id", hot_share, salts)
+    joined = balanced_join(ratings, business_cities(businesses), "business_id", salt)
     return joined.select("business_id", "stars", "city")
 
 
@@ -136,7 +136,7 @@ def top_cities_by_review_count(reviews: DataFrame, businesses: DataFrame, k: int
     return top_k_with_position(counts, count_then_key("n_review", "city"), k)
 
 
-def user_reach(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def user_reach(reviews: DataFrame, businesses: DataFrame, salt: bool | None = None) -> DataFrame:
     """Per reviewer: reviews, distinct businesses (null as one) and distinct non-null cities of
     their joined reviews (0 when none joins).
 
@@ -148,7 +148,7 @@ def user_reach(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         F.sum("_rows").cast("long").alias("n_review"), F.count("*").alias("n_business"))
     user_businesses = pairs.where(F.col("business_id").isNotNull()).select("user_id", "business_id")
     named = business_cities(businesses).where(F.col("city").isNotNull())
-    cities = (skew_split_join(user_businesses, named, "business_id")
+    cities = (balanced_join(user_businesses, named, "business_id", salt)
               .groupBy(F.col("user_id").alias("_city_user"))
               .agg(F.count_distinct("city").alias("n_city")))
     return (per_user.join(cities, F.col("user_id").eqNullSafe(F.col("_city_user")), "left")

@@ -1,8 +1,12 @@
 """The skew-splitting join: same rows as a plain inner join, hot keys spread over tasks."""
 
+import os
+
 from pyspark.sql import functions as F
 
+from reviewscope.operators import cities
 from reviewscope.operators.joins import hot_keys, skew_split_join
+from reviewscope.sources.tables import load_businesses, load_reviews
 
 
 def test_hot_key_is_spread_and_result_is_exact(spark):
@@ -34,3 +38,14 @@ def test_hot_key_is_spread_and_result_is_exact(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert plain_tasks == 1 and tasks > 1
+
+
+def test_city_join_salted_and_plain_agree(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    reviews, businesses = load_reviews(spark, tables), load_businesses(spark, tables)
+    salted = cities.join_review_city(reviews, businesses, salt=True)
+    plain = cities.join_review_city(reviews, businesses, salt=False)
+    assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
+    reach_salted = cities.user_reach(reviews, businesses, salt=True)
+    reach_plain = cities.user_reach(reviews, businesses, salt=False)
+    assert sorted(map(repr, reach_salted.collect())) == sorted(map(repr, reach_plain.collect()))

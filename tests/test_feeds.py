@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators import merge
 from reviewscope.plans import feeds as feed_plans
-from reviewscope.schemas import BUSINESS_CITY_FIELDS, FEED_LINE_SCHEMA, REVIEW_FIELDS
+from reviewscope.schemas import BUSINESS_CITY_FIELDS, BUSINESS_MERGE_FIELDS, FEED_LINE_SCHEMA, REVIEW_FIELDS
 from reviewscope.sources import feeds
-from reviewscope.sources.tables import load_review_lines
+from reviewscope.sources.tables import load_business_lines, load_review_lines
 from tests.conftest import data_dir
 
 KINDS = {"string": str, "integer": int, "number": (int, float)}
@@ -174,3 +174,15 @@ def test_merging_batches_is_idempotent_and_order_free(spark):
     once = merge.upsert_reviews(lines)
     cols = merge.REVIEW_TABLE_COLUMNS
     assert sorted(map(tuple, table.select(*cols).collect())) == sorted(map(tuple, once.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_business_feed(spark, scale):
+    check_against_brute_force(load_business_lines(spark, data_dir(scale)), BUSINESS_CITY_FIELDS)
+
+
+def test_upsert_businesses_matches_brute_force(spark):
+    lines = load_business_lines(spark, data_dir("sf0.01"))
+    want = latest_by_brute_force(lines.collect(), BUSINESS_MERGE_FIELDS, "business_id")
+    got = {r["business_id"]: tuple(r)[:-1] for r in merge.upsert_businesses(lines).collect()}
+    assert got == want

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators.counts import reviews_per_business
 from reviewscope.operators.ranking import count_then_key
+from reviewscope.session import work_dir
 
 LAYOUTS = ("default", "hash", "first_char", "range")
 
@@ -80,12 +81,18 @@ def place(reviews: DataFrame, layout: str, n: int | None = None) -> DataFrame:
     raise ValueError(f"unknown layout {layout!r}; choose one of {LAYOUTS}")
 
 
-def partition_profile(spark: SparkSession, placed: DataFrame, n: int) -> DataFrame:
+def partition_profile(spark: SparkSession, placed: DataFrame, n: int | None = None) -> DataFrame:
     """(partition_id, n_items): rows in each of the n partitions of ``placed``, empty ones as 0.
 
-    ``n`` must be the real partition count of ``placed``. The counts are grouped by the
+    ``n`` must be the real partition count of ``placed``. Without it, ``placed`` is first
+    stored with ``checkpoint()`` in the shared folder and its stored partitions are counted, so
+    the count and the profile describe the same execution. The counts are grouped by the
     partition that holds each row; a range of n ids supplies the empty partitions.
     """
+    if n is None:
+        work_dir(spark)
+        placed = placed.checkpoint(eager=True)
+        n = placed.rdd.getNumPartitions()
     counts = placed.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count("*").alias("n_items"))
     ids = spark.range(n).select(F.col("id").cast("int").alias("partition_id"))
     return (ids.join(F.broadcast(counts), "partition_id", "left")

@@ -93,3 +93,10 @@ def test_with_position_over_many_partitions(spark):
     got = sorted(((r["key"], r["n"], r["position"]) for r in ranked), key=lambda t: t[2])
     assert [(k, n) for k, n, _ in got] == expected
     assert [p for _, _, p in got] == list(range(1, len(expected) + 1))
+
+
+def test_profile_without_a_partition_count(spark, reviews):
+    placed = layout.place(reviews, "hash", 5)
+    profile = layout.partition_profile(spark, placed).orderBy("partition_id").collect()
+    assert [r["partition_id"] for r in profile] == list(range(5))
+    assert sum(r["n_items"] for r in profile) == len(per_business(reviews))

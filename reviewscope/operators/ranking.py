@@ -6,8 +6,8 @@ ties have one answer. Top-k cuts at k rows even inside a tie.
 * :func:`top_k` plans as ``TakeOrderedAndProject``: each task keeps its own k best rows and only
   those reach the final task, so the cost does not grow with the number of groups.
 * :func:`with_position` numbers a whole table without a one-partition window: it range-partitions
-  on the order, numbers rows inside each partition, and adds the number of rows in all earlier
-  partitions, taken from a table with one row per partition.
+  on the order, numbers rows inside each partition, stores that table once, and adds the number
+  of rows in all earlier partitions, taken from a table with one row per partition.
 * :func:`top_k_per_group` keeps k rows per group with a partitioned window; Spark inserts a
   per-task group limit before the shuffle, so a large group sends at most k rows per task.
 """
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewscope.session import work_dir
+
 
 def count_then_key(count: str, key: str) -> list[Column]:
     """Order: ``count`` descending, then ``key`` ascending with null last."""
@@ -42,25 +44,30 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """Every row of ``df`` numbered from 1 in ``order`` (BIGINT column ``name``).
 
     ``order`` must be a total order on the rows (ties would get arbitrary distinct numbers).
-    Rows are range-partitioned on the order and sorted within each partition; a row's number is
-    its index inside its partition plus the sizes of all earlier partitions. The size table has
+    Rows are range-partitioned on the order, sorted within each partition and tagged with their
+    partition and index; that tagged table is stored once with ``checkpoint()`` in the shared
+    folder, so the numbers and the partition sizes come from the same rows. A row's number is
+    its index inside its partition plus the sizes of all earlier partitions; the size table has
     one row per partition, so broadcasting it is safe at any data size.
     """
     parts = (df.repartitionByRange(num_partitions, *order) if num_partitions
              else df.repartitionByRange(*order))
-    ordered = parts.sortWithinPartitions(*order).withColumn("_row_id", F.monotonically_increasing_id())
     # monotonically_increasing_id puts the partition index in the upper 31 bits and the row's
     # index within its partition in the lower 33 bits.
-    ordered = (ordered.withColumn("_part", F.shiftright("_row_id", 33))
-               .withColumn("_index", F.col("_row_id") - F.shiftleft(F.col("_part"), 33)))
-    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_size"))
+    tagged = parts.sortWithinPartitions(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    tagged = (tagged.withColumn("_part", F.shiftright("_row_id", 33))
+              .withColumn("_index", F.col("_row_id") - F.shiftleft(F.col("_part"), 33))
+              .drop("_row_id"))
+    work_dir(df.sparkSession)
+    stored = tagged.checkpoint(eager=True)
+    sizes = stored.groupBy("_part").agg(F.count("*").alias("_size"))
     offsets = sizes.select(
         "_part",
         F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    numbered = ordered.join(F.broadcast(offsets), "_part")
+    numbered = stored.join(F.broadcast(offsets), "_part")
     return (numbered.withColumn(name, (F.col("_offset") + F.col("_index") + 1).cast("long"))
-            .drop("_part", "_index", "_offset", "_row_id"))
+            .drop("_part", "_index", "_offset"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,

@@ -48,8 +48,7 @@ def test_approx_median_per_city(tables):
         n = len(vs)
         slack = max(1, 0.01 * n)
         ranks = [i + 1 for i, v in enumerate(vs) if v == est[city]]
-        assert ranks and any(abs(rank - n / 2) <= slack or lo <= n / 2 <= hi
-                             for rank, lo, hi in [(r, ranks[0], ranks[-1]) for r in ranks])
+        assert ranks and ranks[0] - slack <= n / 2 <= ranks[-1] + slack
 
 
 def test_text_length_quantiles(tables):

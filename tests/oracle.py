@@ -1,4 +1,4 @@
-"""Compare a query with its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Compare a query with the same query written in SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

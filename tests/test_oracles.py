@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each query against the same query written in SQL, run by DuckDB over the same Parquet tables."""
 
 import pytest
 

@@ -16,6 +16,7 @@ from reviewscope.session import build_session
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one report job."""
     parser = argparse.ArgumentParser(prog="reviewscope")
     sub = parser.add_subparsers(dest="job", required=True)
     summary = sub.add_parser("summary", help="review totals, yearly count, distinct and top users and businesses")

@@ -67,6 +67,7 @@ def city_avg_stars(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
 
 def city_order():
+    """Order of city rankings: mean rating descending with null last, then city by code point with null last."""
     return [F.col("stars").desc_nulls_last(), F.col("city").asc_nulls_last()]
 
 

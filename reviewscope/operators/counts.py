@@ -28,6 +28,7 @@ def project_ratings(reviews: DataFrame) -> DataFrame:
 
 
 def with_review_year(reviews: DataFrame, name: str = "year") -> DataFrame:
+    """Reviews with a ``year`` column: the numeric year of the date text, or null."""
     return reviews.withColumn(name, review_year("date"))
 
 
@@ -48,38 +49,47 @@ def filter_date_prefix(reviews: DataFrame, prefix: str = "2018") -> DataFrame:
 
 
 def count_reviews(reviews: DataFrame) -> DataFrame:
+    """One row: ``n_review``, the number of review rows, repeats included."""
     return reviews.agg(F.count("*").alias("n_review"))
 
 
 def count_reviews_in_year(reviews: DataFrame, year: int = 2018) -> DataFrame:
+    """One row: ``n_review_<year>``, the rows whose numeric year equals ``year``."""
     return reviews.agg(F.count_if(review_year("date") == F.lit(year)).alias(f"n_review_{year}"))
 
 
 def count_users(reviews: DataFrame) -> DataFrame:
+    """One row: ``n_user``, the exact number of distinct user ids, null counting as one."""
     return reviews.agg(distinct_count_with_null("user_id").alias("n_user"))
 
 
 def count_businesses(reviews: DataFrame) -> DataFrame:
+    """One row: ``n_business``, the exact number of distinct business ids, null counting as one."""
     return reviews.agg(distinct_count_with_null("business_id").alias("n_business"))
 
 
 def reviews_per_key(reviews: DataFrame, key: str) -> DataFrame:
+    """(key, n_review): review rows per distinct value of ``key``, null one group."""
     return reviews.groupBy(key).agg(F.count("*").alias("n_review"))
 
 
 def reviews_per_user(reviews: DataFrame) -> DataFrame:
+    """(user_id, n_review) for every distinct reviewer, null one group."""
     return reviews_per_key(reviews, "user_id")
 
 
 def reviews_per_business(reviews: DataFrame) -> DataFrame:
+    """(business_id, n_review) for every distinct reviewed business, null one group."""
     return reviews_per_key(reviews, "business_id")
 
 
 def top_users(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """(user_id, n_review) of the k most active reviewers, ties by id, cut at k."""
     return top_k(reviews_per_user(reviews), count_then_key("n_review", "user_id"), k)
 
 
 def top_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """(business_id, n_review) of the k most reviewed businesses, ties by id, cut at k."""
     return top_k(reviews_per_business(reviews), count_then_key("n_review", "business_id"), k)
 
 
@@ -139,7 +149,8 @@ def summary_from_key_counts(state: DataFrame, year: int = 2018, k: int = 10) ->
         packed = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, item)))
         return F.transform(packed, lambda x: F.struct(x[key].alias(key), x["n_review"].alias("n_review")))
 
-    lists = tops.agg(pairs("user", "user_id").alias("top10_user"), pairs("business", "business_id").alias("top10_business"))
+    lists = tops.agg(pairs("user", "user_id").alias("top10_user"),
+                     pairs("business", "business_id").alias("top10_business"))
     columns = ["n_review", f"n_review_{year}", "n_user", "top10_user", "n_business", "top10_business"]
     schema = {f.name: f.dataType for p in (totals, lists) for f in p.schema.fields}
 

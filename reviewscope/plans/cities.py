@@ -17,6 +17,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def join_review_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, stars, city) for every review joined to every business row with its id."""
     return cities.join_review_city(*_inputs(spark, tables_dir))
 
 
@@ -24,6 +25,7 @@ JOIN_REVIEW_CITY_SQL = f"SELECT business_id, stars, city FROM {_JOINED}"
 
 
 def city_avg_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city, stars): mean rating of every city's joined reviews."""
     return cities.city_avg_stars(*_inputs(spark, tables_dir))
 
 
@@ -31,6 +33,7 @@ CITY_AVG_STARS_SQL = f"SELECT city, avg(stars) AS stars FROM {_JOINED} GROUP BY
 
 
 def rank_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city, stars, position): every city, best mean rating first."""
     return cities.rank_cities(*_inputs(spark, tables_dir))
 
 
@@ -41,6 +44,7 @@ FROM ({CITY_AVG_STARS_SQL})
 
 
 def top_cities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(city, stars, position) of the ten best-rated cities."""
     return cities.top_cities(*_inputs(spark, tables_dir), k)
 
 
@@ -48,6 +52,7 @@ TOP_CITIES_SQL = f"SELECT * FROM ({RANK_CITIES_SQL}) ORDER BY position LIMIT 10"
 
 
 def city_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city, n_review, n_business, avg_stars) over every city's joined reviews."""
     return cities.city_review_stats(*_inputs(spark, tables_dir))
 
 
@@ -58,6 +63,7 @@ FROM {_JOINED} GROUP BY city
 
 
 def city_key_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city_key, n_review, n_spellings, avg_stars) per normalised city name."""
     return cities.city_key_ratings(*_inputs(spark, tables_dir))
 
 
@@ -71,6 +77,7 @@ GROUP BY city_key
 
 
 def city_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city, stars, n_review): joined reviews per city and rating value."""
     return cities.city_star_histogram(*_inputs(spark, tables_dir))
 
 
@@ -78,6 +85,7 @@ CITY_STAR_HISTOGRAM_SQL = f"SELECT city, stars, count(*) AS n_review FROM {_JOIN
 
 
 def city_year_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city, year, n_review, avg_stars): joined reviews and mean rating per city and year."""
     return cities.city_year_ratings(*_inputs(spark, tables_dir))
 
 
@@ -88,6 +96,7 @@ FROM {_JOINED} GROUP BY 1, 2
 
 
 def top_businesses_per_city(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """(city, business_id, n_review, position): the three most reviewed businesses of each city."""
     return cities.top_businesses_per_city(*_inputs(spark, tables_dir), k)
 
 
@@ -101,6 +110,7 @@ SELECT city, business_id, n_review, position FROM (
 
 
 def top_cities_by_review_count(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(city, n_review, position) of the ten cities with the most joined reviews."""
     return cities.top_cities_by_review_count(*_inputs(spark, tables_dir), k)
 
 
@@ -112,6 +122,7 @@ ORDER BY position LIMIT 10
 
 
 def user_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, n_review, n_business, n_city) for every reviewer."""
     return cities.user_reach(*_inputs(spark, tables_dir))
 
 
@@ -126,6 +137,7 @@ LEFT JOIN (SELECT user_id, count(DISTINCT city) AS n_city FROM {_JOINED} GROUP B
 
 
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, n_review) of reviewed ids missing from the business table, null included."""
     return cities.orphan_reviews(*_inputs(spark, tables_dir))
 
 
@@ -137,6 +149,7 @@ GROUP BY business_id
 
 
 def unreviewed_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id) of every business with no review."""
     return cities.unreviewed_businesses(*_inputs(spark, tables_dir))
 
 

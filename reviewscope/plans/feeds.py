@@ -45,10 +45,12 @@ def write_quarantined_feed(lines: DataFrame, fields, output_dir: str, allow_arra
 
 
 def read_quarantined_rows(spark: SparkSession, path: str, fields) -> DataFrame:
+    """Good rows written by :func:`write_quarantined_feed`: ``line_id`` and the typed fields."""
     return spark.read.parquet(path).select("line_id", *[name for name, _ in fields])
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Bad lines written by :func:`write_quarantined_feed`: line_id, file_name, line_no, reason."""
     return spark.read.parquet(path).select("line_id", "file_name", "line_no", F.col("outcome").alias("reason"))
 
 
@@ -79,6 +81,7 @@ def feed_file_report(lines: DataFrame, fields=REVIEW_FIELDS) -> DataFrame:
 
 
 def review_feed_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file of the raw review feed: arrival time and blank, good and bad lines."""
     return feed_file_report(load_review_lines(spark, tables_dir))
 
 

@@ -12,14 +12,17 @@ _BUCKET_SQL = "CASE WHEN business_id IS NULL OR business_id = '' THEN 0 ELSE uni
 
 
 def layout_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, n_review, partition_id) with counts placed as Spark chooses."""
     return layout.layout_default(load_reviews(spark, tables_dir))
 
 
 def layout_hash(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """(business_id, n_review, partition_id) with counts hash-placed in n partitions."""
     return layout.layout_hash(load_reviews(spark, tables_dir), n)
 
 
 def layout_first_char(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """(business_id, n_review, partition_id) with counts placed by the id's first character modulo n."""
     return layout.layout_first_char(load_reviews(spark, tables_dir), n)
 
 
@@ -30,10 +33,12 @@ FROM reviews GROUP BY business_id
 
 
 def layout_range(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """(business_id, n_review, partition_id) with counts in n ordered ranges of the ranking."""
     return layout.layout_range(load_reviews(spark, tables_dir), n)
 
 
 def partition_profile(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """(partition_id, n_items): businesses in each partition of the first-character layout."""
     placed = layout.layout_first_char(load_reviews(spark, tables_dir), n).drop("partition_id")
     return layout.partition_profile(spark, placed, n)
 
@@ -48,6 +53,7 @@ GROUP BY i
 
 
 def layout_sweep(spark: SparkSession, tables_dir: str, n_min: int = 2, n_max: int = 32) -> DataFrame:
+    """(n, n_empty, max_items, max_reviews, skew) of the first-character layout for n from 2 to 32."""
     return layout.layout_sweep(load_reviews(spark, tables_dir), n_min, n_max)
 
 

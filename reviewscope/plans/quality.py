@@ -14,6 +14,7 @@ _ALL_REVIEW_COLUMNS = "review_id, user_id, business_id, stars, useful, funny, co
 
 
 def exact_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(review_id, date, n_copies) of review rows repeated exactly."""
     return quality.exact_duplicate_reviews(load_reviews(spark, tables_dir))
 
 
@@ -24,6 +25,7 @@ GROUP BY {_ALL_REVIEW_COLUMNS} HAVING count(*) > 1
 
 
 def duplicate_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(review_id, n_rows, n_versions) of review ids on two or more rows."""
     return quality.duplicate_review_ids(load_reviews(spark, tables_dir))
 
 
@@ -56,6 +58,7 @@ SELECT {_ALL_REVIEW_COLUMNS} FROM (
 
 
 def invalid_review_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(review_id, date) of rows whose date is not a valid posting time."""
     return quality.invalid_review_dates(load_reviews(spark, tables_dir))
 
 
@@ -74,6 +77,7 @@ DISTINCT_BUSINESS_ROWS_SQL = "SELECT DISTINCT * FROM businesses"
 
 
 def conflicting_business_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, n_rows, cities) of business ids whose rows disagree on the city."""
     return quality.conflicting_business_rows(load_businesses(spark, tables_dir))
 
 
@@ -85,6 +89,7 @@ HAVING count(DISTINCT city) + max(CASE WHEN city IS NULL THEN 1 ELSE 0 END) >= 2
 
 
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city_key, variants, n_business) of city spellings that differ only in case or white space."""
     return quality.city_name_variants(load_businesses(spark, tables_dir))
 
 

@@ -22,6 +22,7 @@ VALID_DATE_SQL = ("(regexp_full_match(date, '\\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]
 
 
 def review_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(review_id, year) of every review row."""
     return counts.review_years(load_reviews(spark, tables_dir))
 
 
@@ -29,6 +30,7 @@ REVIEW_YEAR_SQL = f"SELECT review_id, {YEAR_SQL} AS year FROM reviews"
 
 
 def filter_year(spark: SparkSession, tables_dir: str, year: int = 2018) -> DataFrame:
+    """Review rows whose numeric year is ``year`` (2018)."""
     return counts.filter_year(load_reviews(spark, tables_dir), year)
 
 
@@ -36,6 +38,7 @@ FILTER_YEAR_SQL = f"SELECT * FROM reviews WHERE {YEAR_SQL} = 2018"
 
 
 def filter_date_prefix(spark: SparkSession, tables_dir: str, prefix: str = "2018") -> DataFrame:
+    """Review rows whose date text starts with ``prefix`` ('2018')."""
     return counts.filter_date_prefix(load_reviews(spark, tables_dir), prefix)
 
 
@@ -43,6 +46,7 @@ FILTER_DATE_PREFIX_SQL = "SELECT * FROM reviews WHERE starts_with(date, '2018')"
 
 
 def project_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, stars) of every review row."""
     return counts.project_ratings(load_reviews(spark, tables_dir))
 
 
@@ -50,6 +54,7 @@ PROJECT_RATINGS_SQL = "SELECT business_id, stars FROM reviews"
 
 
 def count_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of review rows."""
     return counts.count_reviews(load_reviews(spark, tables_dir))
 
 
@@ -57,6 +62,7 @@ COUNT_REVIEWS_SQL = "SELECT count(*) AS n_review FROM reviews"
 
 
 def count_reviews_in_year(spark: SparkSession, tables_dir: str, year: int = 2018) -> DataFrame:
+    """One row: the number of review rows in ``year`` (2018)."""
     return counts.count_reviews_in_year(load_reviews(spark, tables_dir), year)
 
 
@@ -64,6 +70,7 @@ COUNT_REVIEWS_IN_YEAR_SQL = f"SELECT count(*) FILTER (WHERE {YEAR_SQL} = 2018) A
 
 
 def count_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of distinct reviewers."""
     return counts.count_users(load_reviews(spark, tables_dir))
 
 
@@ -71,6 +78,7 @@ COUNT_USERS_SQL = "SELECT count(*) AS n_user FROM (SELECT DISTINCT user_id FROM
 
 
 def count_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of distinct reviewed businesses."""
     return counts.count_businesses(load_reviews(spark, tables_dir))
 
 
@@ -78,6 +86,7 @@ COUNT_BUSINESSES_SQL = "SELECT count(*) AS n_business FROM (SELECT DISTINCT busi
 
 
 def reviews_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, n_review) for every reviewer."""
     return counts.reviews_per_user(load_reviews(spark, tables_dir))
 
 
@@ -85,6 +94,7 @@ REVIEWS_PER_USER_SQL = "SELECT user_id, count(*) AS n_review FROM reviews GROUP
 
 
 def reviews_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, n_review) for every reviewed business."""
     return counts.reviews_per_business(load_reviews(spark, tables_dir))
 
 
@@ -92,6 +102,7 @@ REVIEWS_PER_BUSINESS_SQL = "SELECT business_id, count(*) AS n_review FROM review
 
 
 def top_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(user_id, n_review) of the ten most active reviewers."""
     return counts.top_users(load_reviews(spark, tables_dir), k)
 
 
@@ -100,6 +111,7 @@ TOP_USERS_SQL = ("SELECT user_id, count(*) AS n_review FROM reviews GROUP BY use
 
 
 def top_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(business_id, n_review) of the ten most reviewed businesses."""
     return counts.top_businesses(load_reviews(spark, tables_dir), k)
 
 
@@ -108,6 +120,7 @@ TOP_BUSINESSES_SQL = ("SELECT business_id, count(*) AS n_review FROM reviews GRO
 
 
 def rank_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, n_review, position) for every reviewed business."""
     return counts.rank_businesses(load_reviews(spark, tables_dir))
 
 
@@ -119,6 +132,7 @@ FROM (SELECT business_id, count(*) AS n_review FROM reviews GROUP BY business_id
 
 
 def rank_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, n_review, position) for every reviewer."""
     return counts.rank_users(load_reviews(spark, tables_dir))
 
 
@@ -130,6 +144,7 @@ FROM (SELECT user_id, count(*) AS n_review FROM reviews GROUP BY user_id)
 
 
 def top_users_in_year(spark: SparkSession, tables_dir: str, year: int = 2018, k: int = 10) -> DataFrame:
+    """(user_id, n_review, position) of the ten most active reviewers in ``year``."""
     return counts.top_in_year(load_reviews(spark, tables_dir), "user_id", year, k)
 
 
@@ -142,6 +157,7 @@ ORDER BY position LIMIT 10
 
 
 def top_businesses_in_year(spark: SparkSession, tables_dir: str, year: int = 2018, k: int = 10) -> DataFrame:
+    """(business_id, n_review, position) of the ten most reviewed businesses in ``year``."""
     return counts.top_in_year(load_reviews(spark, tables_dir), "business_id", year, k)
 
 
@@ -154,6 +170,7 @@ ORDER BY position LIMIT 10
 
 
 def review_summary(spark: SparkSession, tables_dir: str, year: int = 2018, k: int = 10) -> DataFrame:
+    """The one-row review summary: totals, distinct counts and the two top-10 lists."""
     return counts.review_summary(load_reviews(spark, tables_dir), year, k)
 
 
@@ -175,6 +192,7 @@ SELECT
 
 
 def reviews_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(year, n_review, avg_stars) per numeric year, null year one group."""
     return counts.reviews_per_year(load_reviews(spark, tables_dir))
 
 
@@ -184,6 +202,7 @@ SELECT {YEAR_SQL} AS year, count(*) AS n_review, avg(stars) AS avg_stars FROM re
 
 
 def review_counts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(month, n_review, avg_stars) per yyyy-MM of valid posting times."""
     return counts.review_counts_per_month(load_reviews(spark, tables_dir))
 
 
@@ -194,6 +213,7 @@ FROM reviews WHERE {VALID_DATE_SQL} GROUP BY 1
 
 
 def summary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(year, n_review, n_user, n_business) per numeric year."""
     return counts.summary_by_year(load_reviews(spark, tables_dir))
 
 
@@ -206,6 +226,7 @@ FROM reviews GROUP BY 1
 
 
 def business_star_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, n_review, n_rated, avg_stars) for every reviewed business."""
     return counts.business_star_stats(load_reviews(spark, tables_dir))
 
 
@@ -216,6 +237,7 @@ FROM reviews GROUP BY business_id
 
 
 def vote_totals_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, useful, funny, cool): vote sums per reviewed business."""
     return counts.vote_totals_per_business(load_reviews(spark, tables_dir))
 
 
@@ -227,6 +249,7 @@ FROM reviews GROUP BY business_id
 
 
 def star_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(stars, n_review, share) per rating value."""
     return counts.star_distribution(load_reviews(spark, tables_dir))
 
 
@@ -237,6 +260,7 @@ FROM reviews GROUP BY stars
 
 
 def text_length_by_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(stars, n_review, n_text, avg_length, max_length) per rating value."""
     return counts.text_length_by_stars(load_reviews(spark, tables_dir))
 
 
@@ -248,6 +272,7 @@ FROM reviews GROUP BY stars
 
 
 def business_skew_profile(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(business_id, n_review, position, share, cum_share) of the ten largest businesses."""
     return counts.business_skew_profile(load_reviews(spark, tables_dir), k)
 
 
@@ -265,6 +290,7 @@ FROM (
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(column_name, n_rows, n_null, n_blank) for each review column."""
     return counts.column_null_profile(load_reviews(spark, tables_dir))
 
 

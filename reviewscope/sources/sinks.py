@@ -39,6 +39,7 @@ def layout_json(report: DataFrame) -> DataFrame:
 
 
 def write_layout_json(report: DataFrame, path: str) -> None:
+    """Write the two-row layout report as one JSON object; a rerun replaces the output."""
     layout_json(report).coalesce(1).write.mode("overwrite").text(path)
 
 

@@ -13,6 +13,7 @@ from reviewscope.schemas import REVIEW_COLUMNS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,12 +28,15 @@ def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The businesses table."""
     return load_table(spark, tables_dir, "businesses")
 
 
 def load_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw review feed, one row per line."""
     return load_table(spark, tables_dir, "review_lines")
 
 
 def load_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw business feed, one row per line."""
     return load_table(spark, tables_dir, "business_lines")

@@ -3,7 +3,7 @@ pre-aggregated rows, and no plan evaluates Python."""
 
 import pytest
 
-from reviewscope.operators import cities, counts
+from reviewscope.operators import cities, counts, layout
 from reviewscope.plans import cities as city_plans, layouts, reviews as review_plans
 from reviewscope.sources.tables import load_businesses, load_reviews
 from tests.conftest import data_dir
@@ -52,3 +52,11 @@ def test_summary_scans_reviews_once(spark):
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("strategy", ["hash", "first_char", "range"])
+def test_layouts_add_one_exchange_after_the_count(tables, strategy):
+    reviews, _ = tables
+    base = plan_of(counts.reviews_per_business(reviews)).split("== Initial Plan ==")[-1].count("Exchange")
+    placed = plan_of(layout.place(reviews, strategy, 8)).split("== Initial Plan ==")[-1].count("Exchange")
+    assert placed == base + 1

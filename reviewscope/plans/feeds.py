@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,26 +12,55 @@ from reviewscope.operators import merge
 from reviewscope.schemas import BUSINESS_CITY_FIELDS, REVIEW_FIELDS
 from reviewscope.session import new_output_dir
 from reviewscope.sources import feeds
+from reviewscope.sources.feeds import BAD_LINE_MESSAGE
 from reviewscope.sources.sinks import write_table
 from reviewscope.sources.tables import load_business_lines, load_review_lines
 
+LOG = logging.getLogger(__name__)
+
 # Fields whose JSON kind is checked when pulling the join key and rating out of review lines.
 RATING_FIELDS = [("business_id", "string"), ("stars", "number")]
 
 
-def read_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed review rows of the raw review feed; any bad line fails the job."""
-    return feeds.read_reviews_feed(load_review_lines(spark, tables_dir))
+def strict_table(spark: SparkSession, rows: DataFrame, output_dir: str) -> DataFrame:
+    """Write the rows of a strict feed read as a table, and return the table.
+
+    A bad feed line fails the write job, so nothing is committed; the failure is logged and
+    the result is then an empty table with the declared columns. Any other error is raised.
+    """
+    try:
+        write_table(rows, output_dir)
+    except Exception as error:
+        if BAD_LINE_MESSAGE not in str(error):
+            raise
+        LOG.warning("feed rejected, nothing written: %s", _first_line_with(str(error), BAD_LINE_MESSAGE))
+        return spark.createDataFrame([], rows.schema)
+    return spark.read.parquet(output_dir).select(*rows.columns)
+
+
+def _first_line_with(text: str, needle: str) -> str:
+    return next((line.strip() for line in text.splitlines() if needle in line), needle)
+
+
+def read_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed review rows of the raw review feed, written as a table. Any bad line fails the
+    job: nothing is written and no row is returned."""
+    rows = feeds.read_reviews_feed(load_review_lines(spark, tables_dir))
+    return strict_table(spark, rows, output_dir or new_output_dir(spark, "reviews"))
 
 
-def read_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(line_id, business_id, city) of the raw business feed; any bad line fails the job."""
-    return feeds.read_businesses_feed(load_business_lines(spark, tables_dir))
+def read_businesses(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """(line_id, business_id, city) of the raw business feed, written as a table. Any bad line
+    fails the job: nothing is written and no row is returned."""
+    rows = feeds.read_businesses_feed(load_business_lines(spark, tables_dir))
+    return strict_table(spark, rows, output_dir or new_output_dir(spark, "businesses"))
 
 
-def extract_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(line_id, business_id, stars) of every non-blank review line; any bad line fails."""
-    return feeds.extract_json_fields(load_review_lines(spark, tables_dir), RATING_FIELDS)
+def extract_json_fields(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """(line_id, business_id, stars) of every non-blank review line, written as a table. Any
+    bad line fails the job: nothing is written and no row is returned."""
+    rows = feeds.extract_json_fields(load_review_lines(spark, tables_dir), RATING_FIELDS)
+    return strict_table(spark, rows, output_dir or new_output_dir(spark, "ratings"))
 
 
 def write_quarantined_feed(lines: DataFrame, fields, output_dir: str, allow_arrays: bool = True) -> tuple[str, str]:

@@ -26,6 +26,8 @@ from reviewscope.functions.json_objects import (BLANK, GOOD, array_checks, array
 from reviewscope.schemas import BUSINESS_CITY_FIELDS, REVIEW_FIELDS
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "arrived_at"]
+# Start of the error a strict read raises on a bad line.
+BAD_LINE_MESSAGE = "bad feed line"
 _SPARK_TYPE = {"string": "string", "number": "double", "integer": "bigint"}
 
 
@@ -74,7 +76,7 @@ def feed_entries(lines: DataFrame, fields, keep=tuple(LINE_COLUMNS), allow_array
     staged, records = _stage(lines, fields, allow_arrays, column)
     if strict:
         where = F.col("line_id").cast("string") if "line_id" in lines.columns else F.lit("?")
-        other = F.raise_error(F.concat(F.lit("bad feed line "), F.coalesce(where, F.lit("?")),
+        other = F.raise_error(F.concat(F.lit(BAD_LINE_MESSAGE + " "), F.coalesce(where, F.lit("?")),
                                        F.lit(": "), F.col("outcome")))
     else:
         other = _bad_entry(fields)

@@ -1,7 +1,9 @@
 """Feed parsing against a brute-force reading of every line with Python's json module."""
 
 import datetime
+import glob
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,3 +188,13 @@ def test_upsert_businesses_matches_brute_force(spark):
     want = latest_by_brute_force(lines.collect(), BUSINESS_MERGE_FIELDS, "business_id")
     got = {r["business_id"]: tuple(r)[:-1] for r in merge.upsert_businesses(lines).collect()}
     assert got == want
+
+
+def test_strict_table_writes_nothing_on_a_bad_line(spark, odd_lines, scratch):
+    out = os.path.join(scratch, "strict")
+    rejected = feed_plans.strict_table(spark, feeds.read_reviews_feed(odd_lines), out)
+    assert rejected.count() == 0 and rejected.columns == ["line_id"] + [n for n, _ in REVIEW_FIELDS]
+    assert glob.glob(os.path.join(out, "*.parquet")) == []
+    clean = odd_lines.where(F.col("line_id").isin(1, 3, 4, 5))
+    kept = feed_plans.strict_table(spark, feeds.read_reviews_feed(clean), os.path.join(scratch, "clean"))
+    assert sorted(r["review_id"] for r in kept.collect()) == ["a", "b", "c", "d"]

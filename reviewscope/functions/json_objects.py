@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewscope.functions.text import is_blank
+
 # Outcome of a feed line.
 BLANK, GOOD, MALFORMED, NOT_OBJECT, WRONG_TYPE = "blank", "good", "malformed", "not_object", "wrong_type"
 
@@ -127,7 +129,7 @@ def outcome_of(text, parsed, head, tail, single_fits, array_objects=None, array_
     """
     text, parsed, head, tail = _col(text), _col(parsed), _col(head), _col(tail)
     trailing_text = ((head == "{") & (tail != "}")) | ((head == "[") & (tail != "]"))
-    out = (F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit(BLANK))
+    out = (F.when(text.isNull() | is_blank(text), F.lit(BLANK))
            .when(parsed.isNull() | trailing_text, F.lit(MALFORMED))
            .when((head == "{") & _col(single_fits), F.lit(GOOD))
            .when(head == "{", F.lit(WRONG_TYPE)))

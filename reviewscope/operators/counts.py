@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.functions.dates import is_valid_posting_time, review_year
-from reviewscope.functions.text import code_point_length
+from reviewscope.functions.text import code_point_length, is_blank
 from reviewscope.operators.ranking import count_then_key, top_k, top_k_per_group, top_k_with_position, with_position
 from reviewscope.schemas import REVIEW_COLUMNS
 
@@ -237,7 +237,7 @@ def column_null_profile(reviews: DataFrame) -> DataFrame:
     for name in REVIEW_COLUMNS:
         dtype = dict(reviews.dtypes)[name]
         aggs.append(F.count_if(F.col(name).isNull()).alias(f"_null_{name}"))
-        blank = F.count_if(F.col(name).rlike(r"^\s*$")) if dtype == "string" else F.lit(0).cast("long")
+        blank = F.count_if(is_blank(name)) if dtype == "string" else F.lit(0).cast("long")
         aggs.append(blank.alias(f"_blank_{name}"))
     counts = reviews.agg(*aggs)
     entries = ", ".join(f"'{n}', _null_{n}, _blank_{n}" for n in REVIEW_COLUMNS)

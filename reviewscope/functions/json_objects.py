@@ -34,16 +34,7 @@ def _type_name(obj: Column, name: str) -> Column:
 
 def field_has_kind(obj: Column, name: str, kind: str) -> Column:
     """True when field ``name`` is missing, JSON null, or of JSON kind ``kind``."""
-    t = _type_name(obj, name)
-    if kind == "string":
-        ok = t == "STRING"
-    elif kind == "integer":
-        ok = t.isin(_INTEGRAL)
-    elif kind == "number":
-        ok = t.isin(_INTEGRAL + ["DOUBLE", "FLOAT"]) | t.startswith("DECIMAL")
-    else:
-        raise ValueError(f"unknown JSON kind {kind!r}")
-    return t.isNull() | (t == "VOID") | ok
+    return _kind_ok(_type_name(obj, name), kind)
 
 
 def fields_have_kinds(obj: Column, fields) -> Column:
@@ -97,6 +88,7 @@ def kinds_match(types: dict, fields) -> Column:
 
 
 def _kind_ok(t: Column, kind: str) -> Column:
+    """True when a variant type name ``t`` is missing (null), JSON null, or of JSON kind ``kind``."""
     if kind == "string":
         ok = t == "STRING"
     elif kind == "integer":

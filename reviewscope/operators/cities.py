@@ -103,6 +103,17 @@ def city_key_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         _mean().alias("avg_stars"))
 
 
+def business_open_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per ``is_open`` value of the joined business rows (null one group): joined reviews,
+    distinct businesses among them and their mean rating."""
+    status = businesses.select("business_id", "is_open").where(F.col("business_id").isNotNull())
+    joined = _per_business(reviews).join(status, "business_id", "inner")
+    return joined.groupBy("is_open").agg(
+        F.sum("_rows").cast("long").alias("n_review"),
+        F.count_distinct("business_id").alias("n_business"),
+        _mean().alias("avg_stars"))
+
+
 def city_star_histogram(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per (city, stars), null stars one value: the number of joined reviews."""
     per = (reviews.where(F.col("business_id").isNotNull())

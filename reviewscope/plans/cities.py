@@ -76,6 +76,18 @@ GROUP BY city_key
 """
 
 
+def business_open_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(is_open, n_review, n_business, avg_stars): joined reviews of open and closed businesses."""
+    return cities.business_open_ratings(*_inputs(spark, tables_dir))
+
+
+BUSINESS_OPEN_RATINGS_SQL = """
+SELECT b.is_open, count(*) AS n_review, count(DISTINCT r.business_id) AS n_business, avg(r.stars) AS avg_stars
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+GROUP BY b.is_open
+"""
+
+
 def city_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(city, stars, n_review): joined reviews per city and rating value."""
     return cities.city_star_histogram(*_inputs(spark, tables_dir))

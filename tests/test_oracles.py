@@ -41,6 +41,7 @@ CASES = [
     (cities, "city_review_stats", "CITY_REVIEW_STATS_SQL"),
     (cities, "city_star_histogram", "CITY_STAR_HISTOGRAM_SQL"),
     (cities, "city_key_ratings", "CITY_KEY_RATINGS_SQL"),
+    (cities, "business_open_ratings", "BUSINESS_OPEN_RATINGS_SQL"),
     (cities, "city_year_ratings", "CITY_YEAR_RATINGS_SQL"),
     (cities, "top_businesses_per_city", "TOP_BUSINESSES_PER_CITY_SQL"),
     (cities, "top_cities_by_review_count", "TOP_CITIES_BY_REVIEW_COUNT_SQL"),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def summary_json(summary: DataFrame, year: int = 2018) -> DataFrame:
     """The review summary as one line of JSON text, keys in report order and each top list as
     ``[[id, count], ...]``."""

@@ -116,6 +116,12 @@ def review_feed_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_file_report(load_review_lines(spark, tables_dir))
 
 
+def business_feed_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file of the raw business feed: arrival time and blank, good and bad lines, good and
+    bad as in the business quarantine."""
+    return feed_file_report(load_business_lines(spark, tables_dir), BUSINESS_CITY_FIELDS)
+
+
 def upsert_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current reviews table merged from the whole review feed, written and read back."""
     current = merge.upsert_reviews(load_review_lines(spark, tables_dir))

@@ -198,3 +198,12 @@ def test_strict_table_writes_nothing_on_a_bad_line(spark, odd_lines, scratch):
     clean = odd_lines.where(F.col("line_id").isin(1, 3, 4, 5))
     kept = feed_plans.strict_table(spark, feeds.read_reviews_feed(clean), os.path.join(scratch, "clean"))
     assert sorted(r["review_id"] for r in kept.collect()) == ["a", "b", "c", "d"]
+
+
+def test_business_feed_file_report(spark):
+    report = feed_plans.business_feed_file_report(spark, data_dir("sf0.01"))
+    rows = report.collect()
+    assert all(r["n_blank"] + r["n_good"] + r["n_bad"] == r["n_lines"] for r in rows)
+    lines = load_business_lines(spark, data_dir("sf0.01")).collect()
+    assert sum(r["n_lines"] for r in rows) == len(lines)
+    assert sum(r["n_good"] for r in rows) == sum(1 for r in lines if brute_force(r["value"], BUSINESS_CITY_FIELDS)[0] == "good")

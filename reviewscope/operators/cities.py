@@ -152,20 +152,21 @@ def user_reach(reviews: DataFrame, businesses: DataFrame, salt: bool | None = No
     """Per reviewer: reviews, distinct businesses (null as one) and distinct non-null cities of
     their joined reviews (0 when none joins).
 
-    Reviews are first reduced to distinct (user, business) pairs; only pairs meet the business
-    table, and the per-user city count joins back on the user key.
+    Reviews are reduced to distinct (user, business) pairs, and each business to its set of
+    non-null cities (one row per business, bounded by that business's own spellings). A left
+    join keeps every pair once; exploding the city set with positions lets one aggregate per
+    user count each pair's reviews once and the cities distinctly, from a single scan.
     """
     pairs = reviews.groupBy("user_id", "business_id").agg(F.count("*").alias("_rows"))
-    per_user = pairs.groupBy("user_id").agg(
-        F.sum("_rows").cast("long").alias("n_review"), F.count("*").alias("n_business"))
-    user_businesses = pairs.where(F.col("business_id").isNotNull()).select("user_id", "business_id")
-    named = business_cities(businesses).where(F.col("city").isNotNull())
-    cities = (balanced_join(user_businesses, named, "business_id", salt)
-              .groupBy(F.col("user_id").alias("_city_user"))
-              .agg(F.count_distinct("city").alias("n_city")))
-    return (per_user.join(cities, F.col("user_id").eqNullSafe(F.col("_city_user")), "left")
-            .select("user_id", "n_review", "n_business",
-                    F.coalesce(F.col("n_city"), F.lit(0)).cast("long").alias("n_city")))
+    city_sets = (business_cities(businesses).where(F.col("city").isNotNull())
+                 .groupBy("business_id").agg(F.collect_set("city").alias("_cities")))
+    tagged = balanced_join(pairs, city_sets, "business_id", salt, how="left")
+    exploded = tagged.select("user_id", "_rows", F.posexplode_outer("_cities").alias("_pos", "_city"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    return exploded.groupBy("user_id").agg(
+        F.sum(F.when(first, F.col("_rows"))).cast("long").alias("n_review"),
+        F.count_if(first).alias("n_business"),
+        F.count_distinct("_city").alias("n_city"))
 
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -34,12 +34,14 @@ def hot_key_values(df: DataFrame, key: str, hot_share: float = 0.001) -> list:
 
 
 def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, hot_share: float = 0.001,
-                    salts: int = 32) -> DataFrame:
-    """Inner equi-join of ``fact`` and ``dim`` on ``key`` with hot keys spread over ``salts``
-    tasks. Output columns: those of ``fact`` followed by the other columns of ``dim``."""
+                    salts: int = 32, how: str = "inner") -> DataFrame:
+    """Equi-join (``how`` is 'inner' or 'left') of ``fact`` and ``dim`` on ``key`` with hot
+    keys spread over ``salts`` tasks. Output columns: those of ``fact`` followed by the other
+    columns of ``dim``. Each fact row meets every dimension row of its key exactly once, in the
+    copy that carries its salt, so a left join keeps unmatched fact rows once."""
     hot = hot_key_values(fact, key, hot_share)
     if not hot:
-        return fact.join(dim, key, "inner").select(*fact.columns, *_rest(fact, dim, key))
+        return fact.join(dim, key, how).select(*fact.columns, *_rest(fact, dim, key))
     is_hot = F.col(key).isin(hot)
     # The salt comes from the row's position in its partition, so a retried task assigns the
     # same salts again.
@@ -47,7 +49,7 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, hot_share: float
     fact_salted = fact.withColumn("_salt", salt.cast("int"))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     dim_salted = dim.withColumn("_salt", F.explode(copies))
-    joined = fact_salted.join(dim_salted, [key, "_salt"], "inner")
+    joined = fact_salted.join(dim_salted, [key, "_salt"], how)
     return joined.select(*fact.columns, *_rest(fact, dim, key))
 
 
@@ -63,8 +65,8 @@ def adaptive_skew_handling(spark) -> bool:
 
 
 def balanced_join(fact: DataFrame, dim: DataFrame, key: str, salt: bool | None = None,
-                  hot_share: float = 0.001, salts: int = 32) -> DataFrame:
-    """Inner equi-join on ``key`` that no hot key can unbalance.
+                  hot_share: float = 0.001, salts: int = 32, how: str = "inner") -> DataFrame:
+    """Equi-join on ``key`` (``how`` is 'inner' or 'left') that no hot key can unbalance.
 
     ``salt=None`` salts hot keys only when the session does not split skewed partitions itself;
     True or False forces the choice. Output columns: ``fact``'s, then the rest of ``dim``'s.
@@ -72,5 +74,5 @@ def balanced_join(fact: DataFrame, dim: DataFrame, key: str, salt: bool | None =
     if salt is None:
         salt = not adaptive_skew_handling(fact.sparkSession)
     if salt:
-        return skew_split_join(fact, dim, key, hot_share, salts)
-    return fact.join(dim, key, "inner").select(*fact.columns, *_rest(fact, dim, key))
+        return skew_split_join(fact, dim, key, hot_share, salts, how)
+    return fact.join(dim, key, how).select(*fact.columns, *_rest(fact, dim, key))

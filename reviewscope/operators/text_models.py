@@ -30,30 +30,33 @@ def split_by_year(reviews: DataFrame, last_training_year: int = 2020) -> tuple[D
     return train.drop("_year"), test.drop("_year")
 
 
-def _features() -> list:
+def _features(num_features: int = NUM_FEATURES) -> list:
     return [
         RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=NUM_FEATURES),
+        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
     ]
 
 
-def fit_star_regressor(train: DataFrame):
-    """A model predicting stars from text (least squares with a small ridge penalty)."""
+def fit_star_regressor(train: DataFrame, reg_param: float = 0.3, max_iter: int = 20,
+                       num_features: int = NUM_FEATURES):
+    """A model predicting stars from text (least squares with a ridge penalty)."""
     label = train.withColumn("label", F.col("stars").cast("double"))
-    model = Pipeline(stages=_features() + [
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.3, elasticNetParam=0.0,
-                         maxIter=20)]).fit(label)
+    model = Pipeline(stages=_features(num_features) + [
+        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
+                         maxIter=max_iter)]).fit(label)
     return model
 
 
-def fit_positive_classifier(train: DataFrame, threshold: float = 4.0):
+def fit_positive_classifier(train: DataFrame, threshold: float = 4.0, reg_param: float = 0.01,
+                            max_iter: int = 20, num_features: int = NUM_FEATURES):
     """A model of P(stars >= threshold) from text (logistic regression)."""
     label = train.withColumn("label", (F.col("stars") >= threshold).cast("double"))
-    model = Pipeline(stages=_features() + [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=20)]).fit(label)
+    model = Pipeline(stages=_features(num_features) + [
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+                           maxIter=max_iter)]).fit(label)
     return model
 
 
@@ -61,7 +64,8 @@ def predict_stars(model, test: DataFrame) -> DataFrame:
     """(review_id, predicted_stars): the mean prediction over an id's rows, held to 1..5."""
     scored = model.transform(test.select("review_id", "text"))
     per_id = scored.groupBy("review_id").agg(F.avg("prediction").alias("_p"))
-    return per_id.select("review_id", F.least(F.greatest(F.col("_p"), F.lit(1.0)), F.lit(5.0)).alias("predicted_stars"))
+    held = F.least(F.greatest(F.col("_p"), F.lit(1.0)), F.lit(5.0))
+    return per_id.select("review_id", held.alias("predicted_stars"))
 
 
 def predict_positive(model, test: DataFrame) -> DataFrame:

@@ -100,3 +100,16 @@ def test_profile_without_a_partition_count(spark, reviews):
     profile = layout.partition_profile(spark, placed).orderBy("partition_id").collect()
     assert [r["partition_id"] for r in profile] == list(range(5))
     assert sum(r["n_items"] for r in profile) == len(per_business(reviews))
+
+
+def test_explicit_layouts_keep_n_partitions_whatever_the_session(spark, reviews):
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for setting in ("200", "3"):
+            spark.conf.set("spark.sql.shuffle.partitions", setting)
+            for strategy in ("hash", "first_char", "range"):
+                placed = layout.place(reviews, strategy, 8).withColumn("p", F.spark_partition_id())
+                assert placed.rdd.getNumPartitions() == 8
+                assert placed.select("p").distinct().count() <= 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)

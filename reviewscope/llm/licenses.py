@@ -94,32 +94,39 @@ class _Scanner:
             self.notices.append((name, words.tolist(), np.unique(words)))
         self.vocabulary = np.unique(np.concatenate([own for *_, own in self.notices]))
 
-    def scan(self, words: np.ndarray) -> list[dict]:
-        """The notices found in one text's word hashes; of overlapping ones, the one with most matching words."""
+    def scan(self, words: np.ndarray, begins: np.ndarray) -> list[list[dict]]:
+        """The notices in each text, given the word hashes of all and where each text begins.
+
+        Of notices that overlap, the one with the most matching words counts.
+        """
+        found: list[list] = [[] for _ in begins[1:]]
         places = np.flatnonzero(np.isin(words, self.vocabulary, kind="sort"))
-        found = []
         for name, notice, own in self.notices:
             at = places[np.isin(words[places], own, kind="sort")]
             need = int(np.ceil(self.min_coverage * len(notice)))
-            if len(at) < need:
-                continue
             # A match spans at most a quarter more words than the notice has; it needs enough of its words.
             span = len(notice) + max(2, len(notice) // 4)
-            dense = at[:len(at) - need + 1][at[need - 1:] - at[:len(at) - need + 1] < span]
+            starts, ends = at[:max(0, len(at) - need + 1)], at[need - 1:]
+            dense = starts[ends - starts < span]
+            rows = np.searchsorted(begins, dense, "right") - 1
             after = -1
-            for first in dense.tolist():
+            for first, row in zip(dense.tolist(), rows.tolist(), strict=True):
                 if first <= after:
                     continue
-                text = words[first:first + span].tolist()
-                pairs = patience_align(notice, text)
+                pairs = patience_align(notice, words[first:min(first + span, begins[row + 1])].tolist())
                 if len(pairs) >= need and pairs[0][1] == 0:
                     after = first + pairs[-1][1]
-                    found.append((len(pairs), {"license": name, "coverage": len(pairs) / len(notice), "first_word": first, "n_words": after - first + 1}))
-        kept: list[dict] = []
-        for _, one in sorted(found, key=lambda x: (-x[0], -x[1]["coverage"], x[1]["first_word"], x[1]["license"])):
-            if all(one["first_word"] >= x["first_word"] + x["n_words"] or x["first_word"] >= one["first_word"] + one["n_words"] for x in kept):
-                kept.append(one)
-        return sorted(kept, key=lambda x: x["first_word"])
+                    found[row].append((len(pairs), {"license": name, "coverage": len(pairs) / len(notice),
+                                                    "first_word": first - int(begins[row]), "n_words": after - first + 1}))
+        return [_without_overlaps(one) if one else [] for one in found]
+
+
+def _without_overlaps(found: list[tuple[int, dict]]) -> list[dict]:
+    kept: list[dict] = []
+    for _, one in sorted(found, key=lambda x: (-x[0], -x[1]["coverage"], x[1]["first_word"], x[1]["license"])):
+        if all(one["first_word"] >= x["first_word"] + x["n_words"] or x["first_word"] >= one["first_word"] + one["n_words"] for x in kept):
+            kept.append(one)
+    return sorted(kept, key=lambda x: x["first_word"])
 
 
 def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_coverage: float = MIN_COVERAGE,
@@ -138,7 +145,7 @@ def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 words, begins = word_hashes(block, WORD_CHARACTERS)
-                found = [scanner.scan(words[a:b]) for a, b in zip(begins[:-1], begins[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("document").slice(block.first, len(block)), pa.array(found, kind)], ["document", "licenses"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("document").slice(block.first, len(block)), pa.array(scanner.scan(words, begins), kind)], ["document", "licenses"])
 
     return table.mapInArrow(scan, T.StructType([table.schema["document"], T.StructField("licenses", _FOUND)]))

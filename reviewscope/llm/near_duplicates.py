@@ -62,9 +62,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     signatures[k] = signature.tobytes()
                     hashes[k] = set_hash(sets[k])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(block.first, len(block)), pa.array(map(len, sets), pa.int64()),
-                 pa.array(hashes, pa.int64()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "set_hash", "signature"])
+                [*(batch.column(name).slice(block.first, len(block)) for name in ("doc_id", "text_hash")),
+                 pa.array(map(len, sets), pa.int64()), pa.array(hashes, pa.int64()), pa.array(signatures, pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "set_hash", "signature"])
 
 
 def set_hash(found: np.ndarray) -> int:
@@ -119,7 +119,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per input row:
     ``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (the smallest ``doc_id`` it is
-    linked with, directly or through others, itself included) and ``kept`` (it is that one).
+    linked with, directly or through others, itself included), ``kept`` (it is that one) and
+    ``text_hash`` (Spark's ``xxhash64`` of the text, to find the row again where ids repeat).
 
     Words are runs of anything but white space, with ASCII capitals lowered. A text of one to four
     words has its whole sequence as its only shingle. A null, empty or blank text has no shingle
@@ -127,8 +128,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     that repeat a ``doc_id`` are documents of their own, linked only if their texts are similar.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = _stored(documents.mapInArrow(
-        _sketch, "doc_id bigint, n_shingles bigint, set_hash bigint, signature binary"), "near-duplicate-sketches")
+    sketches = _stored(documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _sketch, "doc_id bigint, text_hash bigint, n_shingles bigint, set_hash bigint, signature binary"), "near-duplicate-sketches")
 
     # One class per distinct shingle set, named by its smallest doc_id; a missing id sorts last.
     last = F.lit(2**63 - 1)
@@ -169,8 +170,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     named = alone.join(groups, "set_hash", "left").select("set_hash", F.coalesce("linked_id", "least_id").alias("group_id"))
     component = F.when(F.col("group_id") < last, F.col("group_id"))
     return (sketches.drop("signature").join(named, "set_hash", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("set_hash").isNull(), F.col("doc_id")).otherwise(component).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "n_shingles", F.when(F.col("set_hash").isNull(), F.col("doc_id")).otherwise(component).alias("component_id"), "text_hash")
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash"))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Documents without words all stay, and so do different texts of a group that has no id at all. Rows
+    that repeat both ``doc_id`` and text count once.
+    """
+    groups = near_duplicate_groups(documents)
+    alone = F.col("component_id").isNull() | (F.col("n_shingles") == 0)
+    own = F.struct("doc_id", "text_hash")
+    kept = (groups.where(F.col("kept") & ~alone).groupBy("component_id").agg(F.min(own).alias("own")).select("own.*")
+            .unionByName(groups.where(alone).select("doc_id", "text_hash")))
+    # A key without nulls, so that both steps below need the documents dealt out only once.
+    key = F.struct(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("id"), F.col("text_hash").alias("text"))
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash")).select("document", key.alias("key"))
+    return rows.join(kept.select(key.alias("key")), "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

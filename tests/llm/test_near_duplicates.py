@@ -3,7 +3,7 @@ import random
 import re
 
 from reviewscope.llm.components import connected_components
-from reviewscope.llm.near_duplicates import near_duplicate_groups
+from reviewscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
 def brute_force(rows):
@@ -36,7 +36,7 @@ def made_up_rows():
 
 def test_groups_equal_brute_force(documents):
     rows = made_up_rows()
-    found = near_duplicate_groups(documents(rows)).collect()
+    found = near_duplicate_groups(documents(rows)).drop("text_hash").collect()
     assert sorted(tuple(r) for r in found) == brute_force(rows)
 
 
@@ -47,6 +47,16 @@ def test_repeated_and_missing_ids(documents):
         (1, 0, True), (1, 7, True), (1, 7, True), (26, 7, False), (26, 7, True)]
 
 
+def test_one_of_each_group_stays(documents):
+    text = " ".join(f"word{k}" for k in range(30))
+    rows = [(3, text), (3, text), (2, f"{text} more"), (2, f"{text} else"), (None, text), (5, "alone"), (6, None), (7, ""), (None, "no id")]
+    table = documents(rows)
+    kept = drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    found = sorted((r.doc_id or 0, (r.text or "")[-5:]) for r in kept.collect())
+    assert found[1][0] == 2 and [*found[:1], *found[2:]] == [(0, "no id"), (5, "alone"), (6, ""), (7, "")]
+
+
 def test_empty_table(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 

@@ -10,6 +10,7 @@ from reviewscope.llm.licenses import find_licenses
 from reviewscope.llm.near_duplicates import near_duplicate_groups
 from reviewscope.llm.packing import pack
 from reviewscope.llm.quality import held_out, quality_scores, train_quality_model
+from reviewscope.llm.repeated_text import without_repeats
 from reviewscope.llm.tokens import default_ranks_path, token_pieces
 from reviewscope.llm.web_archive import read_archive, write_archive
 from reviewscope.session import new_output_dir
@@ -53,13 +54,25 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "document.doc_id", best["license"].alias("license"), best["coverage"].alias("coverage"), F.size("licenses").alias("n_notices"))
 
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every document without its repeated passages."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["length"])
+    return without_repeats(load_table(spark, tables_dir, "documents"), ["doc_id"]).select(
+        "document.doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of every piece of every document."""
-    pieces = token_pieces(load_table(spark, tables_dir, "documents"), default_ranks_path(), SEQUENCE_TOKENS, END_ID, ["doc_id"])
+    pieces = token_pieces(documents, default_ranks_path(), SEQUENCE_TOKENS, END_ID, ["doc_id"])
     pieces = pieces.select("document.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces, SEQUENCE_TOKENS).select("piece.*", "sequence_id", "offset")
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of the documents table goes in the training sequences."""
+    return pack_documents(load_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): every document's group of near duplicates."""
     return near_duplicate_groups(load_table(spark, tables_dir, "documents"))

@@ -9,8 +9,10 @@ similarity 0.75 exceeds distance 31 about once in 100,000 times. Every candidate
 full shingle sets.
 
 Large groups of copies stay cheap. Documents with the same set are one class throughout. Each class
-is first compared only with the smallest class it shares a key with; all pairs are then tried only
-between classes that this has not already put into one group.
+is first compared only with the smallest class it shares a key with; pairs are then formed only
+between classes that this has not already put into one group. Documents that share a long passage can
+be many without being near duplicates, so each pair is formed under one common key alone, and only if a
+finer signature of 1024 one-bit values says that it may reach the similarity.
 """
 
 from __future__ import annotations
@@ -30,24 +32,31 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 CHUNKS, CHUNK_VALUES = 16, 4
 VALUES = CHUNKS * CHUNK_VALUES
-#: Signatures up to this distance surely share a chunk with at most one differing value.
-MAX_DISTANCE = 2 * CHUNKS - 1
+
+#: One-bit MinHash values of the finer signature, and how many of them may differ. At similarity 0.75 an
+#: eighth of them do; more than 173 differ about twice in 100,000 times.
+BITS, MAX_DIFFERENT_BITS = 1024, 173
 
 _seeds = np.random.default_rng(75)
-_XOR = _seeds.integers(1, 2**63, VALUES, dtype=np.uint64)
-_FACTORS = _seeds.integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
+_XOR = _seeds.integers(1, 2**63, VALUES + BITS, dtype=np.uint64)
+_FACTORS = _seeds.integers(1, 2**63, VALUES + BITS, dtype=np.uint64) | np.uint64(1)
 
 _NODE = "struct<doc_id: bigint, set_hash: bigint>"
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 16-bit MinHash values per non-empty shingle set."""
+def _least_hashes(sets: list[np.ndarray], first: int, count: int) -> np.ndarray:
+    """MinHash values ``first`` to ``first + count`` of each non-empty shingle set, well mixed."""
     joined = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    least = np.empty((len(sets), VALUES), np.uint64)
-    for k in range(VALUES):
-        least[:, k] = np.minimum.reduceat((joined ^ _XOR[k]) * _FACTORS[k], starts)
-    return (mix(least) >> np.uint64(48)).astype(np.uint16)
+    least = np.empty((len(sets), count), np.uint64)
+    for k in range(count):
+        least[:, k] = np.minimum.reduceat((joined ^ _XOR[first + k]) * _FACTORS[first + k], starts)
+    return mix(least)
+
+
+def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of 16-bit MinHash values per non-empty shingle set."""
+    return (_least_hashes(sets, 0, VALUES) >> np.uint64(48)).astype(np.uint16)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +153,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Texts of the classes that share a key with another, found by any one document of the class.
     found = keys.select("node").distinct().select("node", "node.doc_id")
     texts = (documents.withColumn("doc_id", F.coalesce("doc_id", last)).join(found, "doc_id")
-             .mapInArrow(_own_texts, f"node {_NODE}, text string").dropDuplicates(["node"]))
+             .mapInArrow(_own_texts, f"node {_NODE}, text string, n_shingles bigint, chunks array<bigint>, bits array<bigint>")
+             .dropDuplicates(["node"]))
     texts = _stored(texts, "near-duplicate-texts")
 
     nearest = (keys.where("node <> centre").groupBy("node").agg(F.min("centre").alias("v"))
@@ -156,13 +166,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "key", "node", F.coalesce("component", "node").alias("component"))
     mixed = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("key"))
-    grouped = _stored(grouped.join(mixed, "key"), "near-duplicate-mixed-keys")
-    pairs = (grouped.select("key", F.col("node").alias("u"), F.col("component").alias("u_group"))
-             .join(grouped.select("key", F.col("node").alias("v"), F.col("component").alias("v_group")), "key")
-             .where("u_group < v_group").select("u", "v").distinct())
-    for side in "uv":
-        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("signature").alias(f"{side}_signature")), side)
-    pairs = pairs.mapInArrow(_close, f"u {_NODE}, v {_NODE}")
+    grouped = _stored(grouped.join(mixed, "key").join(texts.drop("text"), "node"), "near-duplicate-mixed-keys")
+    sides = [grouped.select("key", *(F.col(name).alias(f"{side}_{name}") for name in grouped.columns if name != "key")) for side in "uv"]
+    pairs = (sides[0].join(sides[1], "key").where("u_component < v_component").where(_may_be_linked()).where(_first_common_key())
+             .select(F.col("u_node").alias("u"), F.col("v_node").alias("v")))
     links = links.unionByName(_confirm(pairs, texts))
     groups = connected_components(links).select("node.set_hash", F.col("component.doc_id").alias("linked_id"))
 
@@ -192,18 +199,40 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose text has the shingle set of their class; ids may repeat with other texts."""
+    """Rows whose text has the shingle set of their class, as ids may repeat with other texts, with its signatures."""
     for batch in batches:
-        hashes = [set_hash(found) for block in text_blocks(batch.column("text")) for found in shingle_sets(block, SHINGLE_WORDS)]
-        own = np.equal(np.array(hashes, np.int64), batch.column("node").field("set_hash").to_numpy(zero_copy_only=False))
-        yield batch.select(["node", "text"]).filter(pa.array(own, pa.bool_()))
+        wanted = batch.column("node").field("set_hash").to_pylist()
+        for block in text_blocks(batch.column("text")):
+            sets = shingle_sets(block, SHINGLE_WORDS)
+            own = [k for k, found in enumerate(sets) if len(found) and set_hash(found) == wanted[block.first + k]]
+            if not own:
+                continue
+            sets = [sets[k] for k in own]
+            bits = np.packbits((_least_hashes(sets, VALUES, BITS) >> np.uint64(63)).astype(bool), axis=1)
+            part = batch.select(["node", "text"]).take(pa.array([block.first + k for k in own]))
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(list(map(len, sets)), pa.int64()), pa.array(list(_signatures(sets).view(np.int64)), longs),
+                 pa.array(list(bits.view(np.int64)), longs)], ["node", "text", "n_shingles", "chunks", "bits"])
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose signatures are within ``MAX_DISTANCE``."""
-    for batch in batches:
-        if batch.num_rows:
-            u, v = (np.frombuffer(b"".join(batch.column(f"{side}_signature").to_pylist()), np.uint16)
-                    .reshape(-1, VALUES) for side in "uv")
-            near = (u != v).sum(axis=1) <= MAX_DISTANCE
-            yield batch.select(["u", "v"]).filter(pa.array(near, pa.bool_()))
+def _may_be_linked() -> str:
+    """Whether sizes and finer signatures leave room for the similarity."""
+    different = " + ".join(f"bit_count(u_bits[{k}] ^ v_bits[{k}])" for k in range(BITS // 64))
+    return (f"100 * least(u_n_shingles, v_n_shingles) >= {SIMILARITY_PERCENT} * greatest(u_n_shingles, v_n_shingles) "
+            f"and {different} <= {MAX_DIFFERENT_BITS}")
+
+
+def _first_common_key() -> str:
+    """Whether the key is the first of those that the two classes share.
+
+    A chunk is a long of four 16-bit values. Folding the bits that differ into the lowest of each value
+    counts the values that differ.
+    """
+    differing = "zip_with(u_chunks, v_chunks, (a, b) -> a ^ b)"
+    for shift in (8, 4, 2, 1):
+        differing = f"transform({differing}, x -> x | shiftrightunsigned(x, {shift}))"
+    counts = f"transform({differing}, x -> bit_count(x & {0x0001000100010001}))"
+    chunk, out = f"cast((key & {VALUES - 1}) / {CHUNK_VALUES} as int)", f"key & {CHUNK_VALUES - 1}"
+    # Equal chunks share all of their keys, others only the one that leaves out the value that differs.
+    return f"array_position(transform({counts}, n -> n <= 1), true) = {chunk} + 1 and (({out}) = 0 or {counts}[{chunk}] = 1)"

@@ -20,6 +20,7 @@ _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _VALUE_TYPE = {"string": "string", "number": "double", "integer": "bigint"}
 # White space allowed around a JSON text.
 JSON_SPACE = " \t\r\n"
+_END_OF_LINE = "end-of-line-5f1c"
 
 
 def _col(c) -> Column:
@@ -62,9 +63,15 @@ def first_char(text) -> Column:
     return F.substring(F.btrim(_col(text), F.lit(JSON_SPACE)), 1, 1)
 
 
-def last_char(text) -> Column:
-    """Last character before JSON white space."""
-    return F.substring(F.btrim(_col(text), F.lit(JSON_SPACE)), -1, 1)
+def parse_whole(text) -> Column:
+    """The text as one JSON value (a variant), null when it is anything else.
+
+    The parser stops after the first value, so the text is parsed as the first of two elements of
+    an array: text after the value breaks the array or moves the second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END_OF_LINE}"]')))
+    ends = F.try_variant_get(pair, "$[1]", "string") == _END_OF_LINE
+    return F.when(ends, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def array_elements(parsed) -> Column:
@@ -111,18 +118,17 @@ def array_checks(head, elements, fields) -> tuple[Column, Column]:
     return all_objects, all_fit
 
 
-def outcome_of(text, parsed, head, tail, single_fits, array_objects=None, array_fits=None) -> Column:
+def outcome_of(text, parsed, head, single_fits, array_objects=None, array_fits=None) -> Column:
     """Outcome of a feed line from precomputed parts.
 
-    'blank' for empty or white-space text; 'malformed' when it is not valid JSON (text after
-    the closing bracket included); 'not_object' when it is JSON but not an object or a
+    'blank' for empty or white-space text; 'malformed' when it is not one valid JSON value
+    (text after the value included); 'not_object' when it is JSON but not an object or a
     non-empty array of objects (arrays only when ``array_objects`` is given); 'wrong_type' when
     a checked field has the wrong JSON kind in any object; 'good' otherwise.
     """
-    text, parsed, head, tail = _col(text), _col(parsed), _col(head), _col(tail)
-    trailing_text = ((head == "{") & (tail != "}")) | ((head == "[") & (tail != "]"))
+    text, parsed, head = _col(text), _col(parsed), _col(head)
     out = (F.when(text.isNull() | is_blank(text), F.lit(BLANK))
-           .when(parsed.isNull() | trailing_text, F.lit(MALFORMED))
+           .when(parsed.isNull(), F.lit(MALFORMED))
            .when((head == "{") & _col(single_fits), F.lit(GOOD))
            .when(head == "{", F.lit(WRONG_TYPE)))
     if array_objects is not None:

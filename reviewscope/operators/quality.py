@@ -7,7 +7,7 @@ combines repeats inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.dates import is_valid_posting_time, readable_posting_time
@@ -15,9 +15,14 @@ from reviewscope.functions.text import city_key
 from reviewscope.schemas import REVIEW_COLUMNS
 
 
+def _row_key() -> list[Column]:
+    """Every review column, with the text by its digest: equal texts meet without being shuffled."""
+    return [F.sha2(c, 256).alias("_text") if c == "text" else F.col(c) for c in REVIEW_COLUMNS]
+
+
 def exact_duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """(review_id, date, n_copies) of every distinct review row occurring two or more times."""
-    copies = reviews.groupBy(*REVIEW_COLUMNS).agg(F.count("*").alias("n_copies"))
+    copies = reviews.groupBy(*_row_key()).agg(F.count("*").alias("n_copies"))
     return copies.where(F.col("n_copies") > 1).select("review_id", "date", "n_copies")
 
 
@@ -28,7 +33,7 @@ def duplicate_review_ids(reviews: DataFrame) -> DataFrame:
     Rows are first reduced to distinct rows with their copy counts, then to ids; the second
     shuffle carries only ids and counts.
     """
-    versions = reviews.groupBy(*REVIEW_COLUMNS).agg(F.count("*").alias("_copies"))
+    versions = reviews.groupBy(*_row_key()).agg(F.count("*").alias("_copies"))
     per_id = versions.groupBy("review_id").agg(
         F.sum("_copies").cast("long").alias("n_rows"), F.count("*").alias("n_versions"))
     return per_id.where(F.col("n_rows") > 1)
@@ -44,10 +49,9 @@ def latest_review_versions(reviews: DataFrame) -> DataFrame:
     """
     tie_break = ["text", "stars", "useful", "funny", "cool", "user_id", "business_id", "date"]
     key = F.struct(readable_posting_time("date").alias("_when"),
-                   *[F.col(c) for c in tie_break],
-                   F.struct(*[F.col(c) for c in REVIEW_COLUMNS]).alias("_row"))
+                   *[F.col(c) for c in tie_break])
     latest = reviews.groupBy("review_id").agg(F.max(key).alias("_best"))
-    return latest.select(*[F.col(f"_best._row.{c}").alias(c) for c in REVIEW_COLUMNS])
+    return latest.select(*[F.col("review_id" if c == "review_id" else f"_best.{c}").alias(c) for c in REVIEW_COLUMNS])
 
 
 def invalid_review_dates(reviews: DataFrame) -> DataFrame:

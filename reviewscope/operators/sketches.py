@@ -62,49 +62,15 @@ def approx_text_length_quantiles(reviews: DataFrame, quantiles=(0.25, 0.5, 0.75,
             .select(F.col("_p.q").alias("q"), F.col("_p.v").cast("long").alias("length_at_q")))
 
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches of one string column ``key``."""
-    def summarise(batches):
-        import pandas as pd
-
-        kept: dict = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            batch_counts = batch["key"].dropna().value_counts()
-            for key, count in batch_counts.items():
-                kept[key] = kept.get(key, 0) + int(count)
-            if len(kept) > counters:
-                cut = sorted(kept.values(), reverse=True)[counters]
-                kept = {key: count - cut for key, count in kept.items() if count > cut}
-        out = pd.DataFrame({"kind": ["counter"] * len(kept), "key": list(kept.keys()),
-                            "count": list(kept.values())})
-        total = pd.DataFrame({"kind": ["total"], "key": [None], "count": [rows]})
-        yield pd.concat([out, total], ignore_index=True).astype({"count": "int64"})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, counters: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """(key, est_count) of values holding at least ``support`` of all rows, in bounded memory.
 
-    Every value with at least support*N rows is returned and none with fewer than support*N/2;
-    estimates are within N/(2*(counters+1)) of the truth. ``counters`` defaults to 4/support.
-    Nulls count in N but are never reported.
+    A frequent-items sketch of ``tracked`` counters, merged from task to task. Its estimates are
+    off by at most 3.5 / ``tracked`` of all rows, so every value with at least ``support`` is
+    returned and none with less than half of it. Nulls count as rows but are never reported.
     """
-    counters = counters or int(round(4 / support))
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("kind", "key").agg(F.sum("count").alias("count"))
-    n = merged.where(F.col("kind") == "total").agg(F.sum("count")).scalar()
-    candidates = merged.where(F.col("kind") == "counter")
-    slack = n / F.lit(counters + 1)
-    threshold = F.lit(support) * n - slack
-    return (candidates.where(F.col("count") >= threshold)
-            .select(F.col("key").alias(key), F.round(F.col("count") + slack / 2).cast("long").alias("est_count")))
+    k = min(tracked, round(2 / support))
+    counted = df.agg(F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("_top"), F.count("*").alias("_rows"))
+    return (counted.select(F.explode("_top").alias("_item"), "_rows")
+            .where(F.col("_item.item").isNotNull() & (F.col("_item.count") >= 0.75 * support * F.col("_rows")))
+            .select(F.col("_item.item").alias(key), F.col("_item.count").alias("est_count")))

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.functions.json_objects import BLANK, GOOD
 from reviewscope.operators import merge
-from reviewscope.schemas import BUSINESS_CITY_FIELDS, REVIEW_FIELDS
+from reviewscope.schemas import BUSINESS_CITY_FIELDS, BUSINESS_MERGE_FIELDS, REVIEW_FIELDS
 from reviewscope.session import new_output_dir
 from reviewscope.sources import feeds
-from reviewscope.sources.feeds import BAD_LINE_MESSAGE
-from reviewscope.sources.sinks import write_table
-from reviewscope.sources.tables import load_business_lines, load_review_lines
-
-LOG = logging.getLogger(__name__)
+from reviewscope.sources.sinks import table_exists, write_table
+from reviewscope.sources.tables import (load_business_lines, load_clean_business_lines, load_clean_review_lines,
+                                        load_review_lines)
 
 # Fields whose JSON kind is checked when pulling the join key and rating out of review lines.
 RATING_FIELDS = [("business_id", "string"), ("stars", "number")]
@@ -25,41 +21,30 @@ RATING_FIELDS = [("business_id", "string"), ("stars", "number")]
 def strict_table(spark: SparkSession, rows: DataFrame, output_dir: str) -> DataFrame:
     """Write the rows of a strict feed read as a table, and return the table.
 
-    A bad feed line fails the write job, so nothing is committed; the failure is logged and
-    the result is then an empty table with the declared columns. Any other error is raised.
+    A bad feed line fails the job with an error; what was in ``output_dir`` then stays as it was.
     """
-    try:
-        write_table(rows, output_dir)
-    except Exception as error:
-        if BAD_LINE_MESSAGE not in str(error):
-            raise
-        LOG.warning("feed rejected, nothing written: %s", _first_line_with(str(error), BAD_LINE_MESSAGE))
-        return spark.createDataFrame([], rows.schema)
+    write_table(rows, output_dir)
     return spark.read.parquet(output_dir).select(*rows.columns)
 
 
-def _first_line_with(text: str, needle: str) -> str:
-    return next((line.strip() for line in text.splitlines() if needle in line), needle)
-
-
 def read_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed review rows of the raw review feed, written as a table. Any bad line fails the
-    job: nothing is written and no row is returned."""
-    rows = feeds.read_reviews_feed(load_review_lines(spark, tables_dir))
+    """Typed review rows of the checked review feed, written as a table. Any bad line fails the
+    job and nothing is written."""
+    rows = feeds.read_reviews_feed(load_clean_review_lines(spark, tables_dir))
     return strict_table(spark, rows, output_dir or new_output_dir(spark, "reviews"))
 
 
 def read_businesses(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """(line_id, business_id, city) of the raw business feed, written as a table. Any bad line
-    fails the job: nothing is written and no row is returned."""
-    rows = feeds.read_businesses_feed(load_business_lines(spark, tables_dir))
+    """(line_id, business_id, city) of the checked business feed, written as a table. Any bad
+    line fails the job and nothing is written."""
+    rows = feeds.read_businesses_feed(load_clean_business_lines(spark, tables_dir))
     return strict_table(spark, rows, output_dir or new_output_dir(spark, "businesses"))
 
 
 def extract_json_fields(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """(line_id, business_id, stars) of every non-blank review line, written as a table. Any
-    bad line fails the job: nothing is written and no row is returned."""
-    rows = feeds.extract_json_fields(load_review_lines(spark, tables_dir), RATING_FIELDS)
+    """(line_id, business_id, stars) of every non-blank line of the checked review feed, written
+    as a table. Any bad line fails the job and nothing is written."""
+    rows = feeds.extract_json_fields(load_clean_review_lines(spark, tables_dir), RATING_FIELDS)
     return strict_table(spark, rows, output_dir or new_output_dir(spark, "ratings"))
 
 
@@ -122,17 +107,45 @@ def business_feed_file_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return feed_file_report(load_business_lines(spark, tables_dir), BUSINESS_CITY_FIELDS)
 
 
-def upsert_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The current reviews table merged from the whole review feed, written and read back."""
-    current = merge.upsert_reviews(load_review_lines(spark, tables_dir))
+def arrival_batches(lines: DataFrame, batches: int) -> list[DataFrame]:
+    """The feed in up to ``batches`` parts of about equal size, by time of arrival.
+
+    Files that arrive together stay together; lines without a time come first.
+    """
+    arrival = F.unix_micros("arrived_at")
+    cuts = lines.agg(F.percentile_approx(arrival, [k / batches for k in range(1, batches)])).first()[0] or []
+    bounds = [None, *sorted(set(cuts)), None]
+    parts = []
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        after = F.lit(True) if low is None else arrival > low
+        until = F.lit(True) if high is None else arrival <= high
+        first = arrival.isNull() if low is None else F.lit(False)
+        parts.append(lines.where(first | (after & until)))
+    return parts
+
+
+def merge_into_table(spark: SparkSession, lines: DataFrame, fields, key: str, table_dir: str) -> None:
+    """Merge a batch of feed lines into the stored table, which is made if it is not there.
+
+    Only the batch is parsed. Applying a batch again, or going on after a stop, gives the same
+    table as one run over all lines.
+    """
+    stored = spark.read.parquet(table_dir) if table_exists(spark, table_dir) else None
+    objects = merge.feed_objects(lines, fields)
+    write_table(merge.merge_batch(stored, objects, key, [name for name, _ in fields]), table_dir)
+
+
+def upsert_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """The current reviews table, into which the review feed is merged batch by batch."""
     path = output_dir or new_output_dir(spark, "current_reviews")
-    write_table(current, path)
+    for lines in arrival_batches(load_review_lines(spark, tables_dir), batches):
+        merge_into_table(spark, lines, REVIEW_FIELDS, "review_id", path)
     return spark.read.parquet(path).select(*merge.REVIEW_TABLE_COLUMNS)
 
 
-def upsert_businesses(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The current business table merged from the whole business feed, written and read back."""
-    current = merge.upsert_businesses(load_business_lines(spark, tables_dir))
+def upsert_businesses(spark: SparkSession, tables_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """The current business table, into which the business feed is merged batch by batch."""
     path = output_dir or new_output_dir(spark, "current_businesses")
-    write_table(current, path)
+    for lines in arrival_batches(load_business_lines(spark, tables_dir), batches):
+        merge_into_table(spark, lines, BUSINESS_MERGE_FIELDS, "business_id", path)
     return spark.read.parquet(path).select(*merge.BUSINESS_TABLE_COLUMNS)

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.functions.json_objects import (BLANK, GOOD, array_checks, array_elements, first_char,
-                                                kinds_match, last_char, objects_of, outcome_of,
-                                                type_names)
+                                                kinds_match, objects_of, outcome_of,
+                                                parse_whole, type_names)
 from reviewscope.schemas import BUSINESS_CITY_FIELDS, REVIEW_FIELDS
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "arrived_at"]
@@ -32,11 +32,13 @@ _SPARK_TYPE = {"string": "string", "number": "double", "integer": "bigint"}
 
 
 def _stage(lines: DataFrame, fields, allow_arrays: bool, column: str = "value") -> tuple[DataFrame, Column]:
-    """Lines with ``outcome`` and helper columns, and the expression of their records."""
-    staged = (lines
-              .withColumn("_json", F.try_parse_json(column))
-              .withColumn("_head", first_char(column))
-              .withColumn("_tail", last_char(column)))
+    """Lines with ``outcome`` and helper columns, and the expression of their records.
+
+    An object that repeats a key is valid JSON and its last value counts, for which the session
+    must let variants hold such objects.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    staged = lines.withColumn("_json", parse_whole(column)).withColumn("_head", first_char(column))
     types = type_names("_json", "_head", fields)
     staged = staged.select("*", *[t.alias(f"_t_{name}") for name, t in types.items()])
     staged = staged.withColumn("_fits", kinds_match({n: f"_t_{n}" for n in types}, fields))
@@ -48,7 +50,7 @@ def _stage(lines: DataFrame, fields, allow_arrays: bool, column: str = "value")
         all_objects, all_fit = array_checks("_head", "_elements", fields)
         staged = staged.withColumn("_arr_objects", all_objects).withColumn("_arr_fits", all_fit)
         array_parts = ("_arr_objects", "_arr_fits")
-    staged = staged.withColumn("outcome", outcome_of(column, "_json", "_head", "_tail", "_fits", *array_parts))
+    staged = staged.withColumn("outcome", outcome_of(column, "_json", "_head", "_fits", *array_parts))
     return staged, objects_of("_json", "_head", elements, fields, allow_arrays)
 
 

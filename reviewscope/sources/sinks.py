@@ -6,7 +6,9 @@ output folder, replaced on every run. Tables are written as Parquet folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -64,14 +66,34 @@ def write_city_csv(ranked: DataFrame, path: str) -> None:
 
 def read_city_csv(spark, path: str) -> DataFrame:
     """Read a city ranking written by :func:`write_city_csv`; the empty city stays distinct
-    from null."""
-    return (spark.read.options(**CITY_CSV_OPTIONS).option("nullValue", None)
+    from null, and a city may hold line breaks."""
+    return (spark.read.options(**CITY_CSV_OPTIONS).option("multiLine", True).option("nullValue", None)
             .schema("city string, stars double").csv(path))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's ``Path`` class and the file system that holds ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path, hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    hadoop_path, files = _file_system(spark, path)
+    return files.exists(hadoop_path(path))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a Parquet table, replacing what was there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write ``df`` as the Parquet table at ``path``; ``df`` may read the table that is there.
+
+    The table is written beside ``path`` and takes its place only when complete, so a failed job
+    leaves the old table as it was. A replaced table stays under ``<path>-replaced-<id>``.
+    """
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}-new-{run}")
+    hadoop_path, files = _file_system(df.sparkSession, path)
+    if files.exists(hadoop_path(path)) and not files.rename(hadoop_path(path), hadoop_path(f"{path}-replaced-{run}")):
+        raise OSError(f"cannot replace {path}; the new table is {path}-new-{run}")
+    if not files.rename(hadoop_path(f"{path}-new-{run}"), hadoop_path(path)):
+        raise OSError(f"cannot move {path}-new-{run} to {path}")

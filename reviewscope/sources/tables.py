@@ -37,6 +37,16 @@ def load_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "review_lines")
 
 
+def load_clean_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review feed that its sender checked, one row per line."""
+    return load_table(spark, tables_dir, "clean_review_lines")
+
+
+def load_clean_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business feed that its sender checked, one row per line."""
+    return load_table(spark, tables_dir, "clean_business_lines")
+
+
 def load_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw business feed, one row per line."""
     return load_table(spark, tables_dir, "business_lines")

@@ -25,6 +25,8 @@ CASES = [
     ("20160417", 20160417, False),
     ("not a date", None, False),
     ("", None, False),
+    ("2018-01-09 10:00:00\n", 2018, False),
+    ("2018-01-09 10:00:00\r\n", 2018, False),
     ("\t2019-01-01 00:00:00", 2019, False),
     (None, None, False),
 ]

@@ -1,5 +1,5 @@
 """The feed parser against a brute-force reading on generated lines: objects with fields of
-every JSON type, arrays of objects, other JSON values, truncated text and padding."""
+every JSON type, arrays of objects, other JSON values, joined and truncated text and padding."""
 
 import datetime
 import json
@@ -25,6 +25,8 @@ DOCUMENTS = st.one_of(OBJECTS, st.lists(OBJECTS, max_size=3), VALUES)
 @st.composite
 def lines(draw):
     text = json.dumps(draw(DOCUMENTS), ensure_ascii=draw(st.booleans()))
+    if draw(st.integers(0, 4)) == 0:  # a missing line break joins two lines
+        text += draw(st.sampled_from(["", " ", ",", " junk "])) + json.dumps(draw(DOCUMENTS))
     if draw(st.booleans()) and len(text) > 1:
         text = text[: draw(st.integers(min_value=1, max_value=len(text) - 1))]
     return draw(st.sampled_from(["", " ", "\t"])) + text + draw(st.sampled_from(["", " ", "\r"]))

@@ -1,7 +1,6 @@
 """Feed parsing against a brute-force reading of every line with Python's json module."""
 
 import datetime
-import glob
 import json
 import os
 
@@ -190,14 +189,35 @@ def test_upsert_businesses_matches_brute_force(spark):
     assert got == want
 
 
-def test_strict_table_writes_nothing_on_a_bad_line(spark, odd_lines, scratch):
+def test_a_rejected_feed_raises_and_leaves_the_table(spark, odd_lines, scratch):
     out = os.path.join(scratch, "strict")
-    rejected = feed_plans.strict_table(spark, feeds.read_reviews_feed(odd_lines), out)
-    assert rejected.count() == 0 and rejected.columns == ["line_id"] + [n for n, _ in REVIEW_FIELDS]
-    assert glob.glob(os.path.join(out, "*.parquet")) == []
     clean = odd_lines.where(F.col("line_id").isin(1, 3, 4, 5))
-    kept = feed_plans.strict_table(spark, feeds.read_reviews_feed(clean), os.path.join(scratch, "clean"))
+    kept = feed_plans.strict_table(spark, feeds.read_reviews_feed(clean), out)
     assert sorted(r["review_id"] for r in kept.collect()) == ["a", "b", "c", "d"]
+    with pytest.raises(Exception, match="bad feed line"):
+        feed_plans.strict_table(spark, feeds.read_reviews_feed(odd_lines), out)
+    assert sorted(r["review_id"] for r in spark.read.parquet(out).collect()) == ["a", "b", "c", "d"]
+
+
+def test_joined_objects_and_repeated_keys(spark):
+    # Deliberately corrupted lines, made up for the test.
+    values = ['{"review_id":"a"}{"review_id":"b"}', '{"review_id":"a"} junk {"review_id":"b"}', '[{"review_id":"a"}][{"review_id":"b"}]',
+              '{"review_id":"a"},{"review_id":"b"}', '{"review_id":"a","review_id":"b"}']
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id bigint, value string")
+    outcomes = [r["outcome"] for r in feeds.line_outcomes(lines, REVIEW_FIELDS).orderBy("line_id").collect()]
+    assert outcomes == ["malformed"] * 4 + ["good"]
+    assert feeds.read_reviews_feed(lines.where("line_id = 4")).first()["review_id"] == "b"
+
+
+def test_batches_merge_into_a_stored_table(spark, scratch):
+    lines = load_review_lines(spark, data_dir("sf0.01"))
+    want = sorted(map(repr, merge.upsert_reviews(lines).collect()))
+    parts, path = feed_plans.arrival_batches(lines, 4), os.path.join(scratch, "current")
+    assert sum(part.count() for part in parts) == lines.count() and len(parts) == 4
+    for part in [*parts[:2], parts[1], *parts[2:], parts[0]]:  # one batch applied twice, one again after a restart
+        feed_plans.merge_into_table(spark, part, REVIEW_FIELDS, "review_id", path)
+    assert sorted(map(repr, spark.read.parquet(path).select(*merge.REVIEW_TABLE_COLUMNS).collect())) == want
+    assert sorted(map(repr, feed_plans.upsert_reviews(spark, data_dir("sf0.01")).collect())) == want
 
 
 def test_business_feed_file_report(spark):

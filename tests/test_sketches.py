@@ -78,13 +78,19 @@ def test_heavy_hitters(spark, tables, partitions):
         assert abs(est - exact[key]) <= 0.005 * n
 
 
-def test_sample_is_reproducible_and_sized(tables):
+def test_sample_is_reproducible_and_sized(spark, tables):
     reviews, _ = tables
     n = reviews.count()
     first = sampling.sample_reviews(reviews, 0.01, 42)
     again = sampling.sample_reviews(reviews, 0.01, 42)
     rows = sorted(map(repr, first.collect()))
     assert rows == sorted(map(repr, again.collect()))
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert rows == sorted(map(repr, sampling.sample_reviews(reviews, 0.01, 42).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
     bound = 4 * math.sqrt(n * 0.01 * 0.99)
     assert abs(len(rows) - n * 0.01) <= bound
     years = dict(reviews.groupBy(review_year("date").alias("y")).count().collect())

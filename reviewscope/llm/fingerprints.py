@@ -23,6 +23,8 @@ from reviewscope.llm.text_blocks import Block, mix, text_blocks
 SHINGLE_BYTES = 8
 #: One hash in so many is kept.
 SCALE = 16
+#: Rows that Spark hands to Python at a time; each may carry several long texts.
+BATCH_ROWS = 1000
 _LIMIT = np.uint32(2**32 // SCALE)
 
 
@@ -51,8 +53,12 @@ def with_fingerprints(table: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``table`` with a fingerprint column for each text column: ``columns`` maps text to new name.
 
     The new names must not be columns of the table yet. Null texts count as empty; the text columns
-    themselves are left out of the result.
+    themselves are left out of the result. Batches of more than ``BATCH_ROWS`` rows are made smaller for
+    the whole session.
     """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(table.sparkSession.conf.get(rows)) <= BATCH_ROWS:
+        table.sparkSession.conf.set(rows, str(BATCH_ROWS))
     taken = set(columns.values()) & set(table.columns)
     if taken:
         raise ValueError(f"columns exist already: {sorted(taken)}")

@@ -83,6 +83,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path(path))
 
 
+def partition_values(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The values of the whole-number partition column ``name`` of the table at ``path``, if there is one."""
+    hadoop_path, files = _file_system(spark, path)
+    found = files.globStatus(hadoop_path(f"{path}/{name}=*")) or []
+    return sorted(int(status.getPath().getName().split("=")[1]) for status in found)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the Parquet table at ``path``; ``df`` may read the table that is there.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions.dates import is_valid_posting_time, review_year
 from reviewscope.functions.text import code_point_length, is_blank
-from reviewscope.operators.ranking import count_then_key, top_k, top_k_per_group, top_k_with_position, with_position
+from reviewscope.operators.ranking import count_then_key, top_k, top_k_with_position, with_position
 from reviewscope.schemas import REVIEW_COLUMNS
 
 
@@ -128,9 +128,9 @@ def key_counts(reviews: DataFrame, year: int = 2018) -> DataFrame:
 def summary_from_key_counts(state: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
     """The review summary from a :func:`key_counts` table.
 
-    Neither part filters the table, so both read the same aggregate and Spark computes it once:
-    the totals are conditional sums over it, and the top lists come from a top-k per kind (a
-    window that keeps at most k rows per kind in each task before its shuffle).
+    No part filters the table, so all read the same aggregate and Spark computes it once: the
+    totals are conditional sums over it, and each top list takes the first k rows with the other
+    kind sorted last, so that every task passes on k rows at most.
     """
     is_user = F.col("kind") == "user"
     totals = state.agg(
@@ -138,27 +138,27 @@ def summary_from_key_counts(state: DataFrame, year: int = 2018, k: int = 10) ->
         F.coalesce(F.sum(F.when(is_user, F.col("n_in_year"))), F.lit(0)).cast("long").alias(f"n_review_{year}"),
         F.count_if(is_user).alias("n_user"),
         F.count_if(~is_user).alias("n_business"))
-    tops = top_k_per_group(state, ["kind"], count_then_key("n_review", "key"), k)
 
-    def pairs(kind: str, key: str):
-        # The item carries n_in_year so that both parts need the same aggregate columns; the
-        # two aggregates are then identical and Spark computes them once.
+    def top_list(kind: str, key: str) -> DataFrame:
+        first = top_k(state, [F.col("kind") != kind, *count_then_key("n_review", "key")], k)
+        # The item carries n_in_year so that all parts need the same aggregate columns; the
+        # aggregates are then identical and Spark computes them once.
         item = F.struct((-F.col("n_review")).alias("_count_desc"), F.col("key").isNull().alias("_key_null"),
                         F.col("key").alias(key), F.col("n_review").alias("n_review"),
                         F.col("n_in_year").alias("_n_in_year"))
         packed = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, item)))
-        return F.transform(packed, lambda x: F.struct(x[key].alias(key), x["n_review"].alias("n_review")))
+        pairs = F.transform(packed, lambda x: F.struct(x[key].alias(key), x["n_review"].alias("n_review")))
+        return first.agg(pairs.alias(f"top10_{kind}"))
 
-    lists = tops.agg(pairs("user", "user_id").alias("top10_user"),
-                     pairs("business", "business_id").alias("top10_business"))
+    users, businesses = top_list("user", "user_id"), top_list("business", "business_id")
     columns = ["n_review", f"n_review_{year}", "n_user", "top10_user", "n_business", "top10_business"]
-    schema = {f.name: f.dataType for p in (totals, lists) for f in p.schema.fields}
+    schema = {f.name: f.dataType for p in (totals, users, businesses) for f in p.schema.fields}
 
     def padded(part: DataFrame) -> DataFrame:
         have = set(part.columns)
         return part.select(*[F.col(c) if c in have else F.lit(None).cast(schema[c]).alias(c) for c in columns])
 
-    return padded(totals).unionByName(padded(lists)).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+    return padded(totals).unionByName(padded(users)).unionByName(padded(businesses)).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
 def review_summary(reviews: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:

@@ -49,9 +49,7 @@ def city_ratings_job(spark: SparkSession, reviews_path: str, businesses_path: st
     """Write every city's mean rating, best first, as ``city,stars`` CSV to ``output_path``."""
     reviews = read_reviews_input(spark, reviews_path, fmt)
     businesses = read_businesses_input(spark, businesses_path, fmt)
-    work_dir(spark)
-    # One row per city: stored once in the shared folder, then written and returned from there.
-    ranked = cities.rank_cities(reviews, businesses).checkpoint(eager=True)
+    ranked = cities.rank_cities(reviews, businesses)  # stored once, while it is numbered
     sinks.write_city_csv(ranked, output_path)
     return ranked
 

@@ -54,6 +54,14 @@ def test_summary_scans_reviews_once(spark):
     assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
 
 
+def test_long_top_lists_stay_bounded(tables):
+    reviews, _ = tables
+    summary = counts.review_summary(reviews, k=1500)
+    assert "Window" not in plan_of(summary)
+    want = [tuple(r) for r in counts.top_users(reviews, 1500).collect()]
+    assert [tuple(r) for r in summary.first()["top10_user"]] == want
+
+
 @pytest.mark.parametrize("strategy", ["hash", "first_char", "range"])
 def test_layouts_add_one_exchange_after_the_count(tables, strategy):
     reviews, _ = tables

@@ -37,6 +37,10 @@ VALUES = CHUNKS * CHUNK_VALUES
 #: eighth of them do; more than 173 differ about twice in 100,000 times.
 BITS, MAX_DIFFERENT_BITS = 1024, 173
 
+#: The first longs of the finer signature settle most pairs: of these 384 bits, more than 78 differ less than
+#: once in 100,000 times at similarity 0.75, but nearly always at 0.5.
+FIRST_LONGS, MAX_DIFFERENT_FIRST_BITS = 6, 78
+
 _seeds = np.random.default_rng(75)
 _XOR = _seeds.integers(1, 2**63, VALUES + BITS, dtype=np.uint64)
 _FACTORS = _seeds.integers(1, 2**63, VALUES + BITS, dtype=np.uint64) | np.uint64(1)
@@ -166,7 +170,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "key", "node", F.coalesce("component", "node").alias("component"))
     mixed = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("key"))
-    grouped = _stored(grouped.join(mixed, "key").join(texts.drop("text"), "node"), "near-duplicate-mixed-keys")
+    grouped = _stored(grouped.join(mixed, "key").join(_flat_signatures(texts), "node"), "near-duplicate-mixed-keys")
     sides = [grouped.select("key", *(F.col(name).alias(f"{side}_{name}") for name in grouped.columns if name != "key")) for side in "uv"]
     pairs = (sides[0].join(sides[1], "key").where("u_component < v_component").where(_may_be_linked()).where(_first_common_key())
              .select(F.col("u_node").alias("u"), F.col("v_node").alias("v")))
@@ -216,11 +220,17 @@ def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(list(bits.view(np.int64)), longs)], ["node", "text", "n_shingles", "chunks", "bits"])
 
 
+def _flat_signatures(texts: DataFrame) -> DataFrame:
+    """Classes with the longs of their finer signature as columns, which pairs compare faster than arrays."""
+    return texts.select("node", "n_shingles", "chunks", *(F.col("bits")[k].alias(f"bits{k}") for k in range(BITS // 64)))
+
+
 def _may_be_linked() -> str:
     """Whether sizes and finer signatures leave room for the similarity."""
-    different = " + ".join(f"bit_count(u_bits[{k}] ^ v_bits[{k}])" for k in range(BITS // 64))
+    different = [f"bit_count(u_bits{k} ^ v_bits{k})" for k in range(BITS // 64)]
     return (f"100 * least(u_n_shingles, v_n_shingles) >= {SIMILARITY_PERCENT} * greatest(u_n_shingles, v_n_shingles) "
-            f"and {different} <= {MAX_DIFFERENT_BITS}")
+            f"and {' + '.join(different[:FIRST_LONGS])} <= {MAX_DIFFERENT_FIRST_BITS} "
+            f"and {' + '.join(different)} <= {MAX_DIFFERENT_BITS}")
 
 
 def _first_common_key() -> str:

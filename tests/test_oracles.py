@@ -2,7 +2,7 @@
 
 import pytest
 
-from reviewscope.plans import cities, layouts, quality, reviews
+from reviewscope.plans import cities, insights, layouts, quality, reviews
 from tests.conftest import data_dir
 from tests.oracle import compare
 
@@ -58,6 +58,10 @@ CASES = [
     (quality, "distinct_business_rows", "DISTINCT_BUSINESS_ROWS_SQL"),
     (quality, "conflicting_business_rows", "CONFLICTING_BUSINESS_ROWS_SQL"),
     (quality, "city_name_variants", "CITY_NAME_VARIANTS_SQL"),
+    (insights, "reviewer_adjusted_ratings", "REVIEWER_ADJUSTED_RATINGS_SQL"),
+    (insights, "reviewer_retention", "REVIEWER_RETENTION_SQL"),
+    (insights, "word_ratings", "WORD_RATINGS_SQL"),
+    (insights, "category_ratings", "CATEGORY_RATINGS_SQL"),
 ]
 
 

@@ -58,10 +58,13 @@ CITY_CSV_OPTIONS = {
 def write_city_csv(ranked: DataFrame, path: str) -> None:
     """Write ``city,stars`` with a header, one line per city in ``position`` order.
 
-    The ranking has one row per city, so it is written as a single file from one task.
+    The ranking has one row per city, so it is written as a single file from one task. A report that
+    is there is replaced as by :func:`write_table`.
     """
+    new = f"{path.rstrip('/')}-new-{uuid.uuid4().hex[:12]}"
     (ranked.select("city", "stars", "position").coalesce(1).sortWithinPartitions("position")
-     .select("city", "stars").write.mode("overwrite").options(**CITY_CSV_OPTIONS).csv(path))
+     .select("city", "stars").write.options(**CITY_CSV_OPTIONS).csv(new))
+    _take_place(ranked.sparkSession, new, path)
 
 
 def read_city_csv(spark, path: str) -> DataFrame:
@@ -96,11 +99,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     The table is written beside ``path`` and takes its place only when complete, so a failed job
     leaves the old table as it was. A replaced table stays under ``<path>-replaced-<id>``.
     """
-    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    new = f"{path.rstrip('/')}-new-{uuid.uuid4().hex[:12]}"
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{path}-new-{run}")
-    hadoop_path, files = _file_system(df.sparkSession, path)
-    if files.exists(hadoop_path(path)) and not files.rename(hadoop_path(path), hadoop_path(f"{path}-replaced-{run}")):
-        raise OSError(f"cannot replace {path}; the new table is {path}-new-{run}")
-    if not files.rename(hadoop_path(f"{path}-new-{run}"), hadoop_path(path)):
-        raise OSError(f"cannot move {path}-new-{run} to {path}")
+    writer.parquet(new)
+    _take_place(df.sparkSession, new, path)
+
+
+def _take_place(spark: SparkSession, new: str, path: str) -> None:
+    """Move the complete output ``new`` to ``path``; what was there stays under ``<path>-replaced-<id>``."""
+    path = path.rstrip("/")
+    hadoop_path, files = _file_system(spark, path)
+    replaced = f"{path}-replaced-{new.rsplit('-', 1)[1]}"
+    if files.exists(hadoop_path(path)) and not files.rename(hadoop_path(path), hadoop_path(replaced)):
+        raise OSError(f"cannot replace {path}; the new output is {new}")
+    if not files.rename(hadoop_path(new), hadoop_path(path)):
+        raise OSError(f"cannot move {new} to {path}")

@@ -55,5 +55,23 @@ def test_documents_keep_their_columns(documents):
     assert {k: (r.text, r.n_chars, r.lang) for k, r in rows.items()} == {1: ("ü", 1, "en"), 2: ("xend", 4, "en"), 3: (None, None, "en"), 4: ("", 0, "en")}
 
 
+@pytest.mark.parametrize("in_memory", [20_000, 2])
+def test_repeated_runs_of_51_words_go_however_short(documents, monkeypatch, in_memory):
+    monkeypatch.setattr(repeated_text, "CONTENTS_IN_MEMORY", in_memory)
+    rng = random.Random(51)
+    new = lambda size: ["".join(rng.choices("abcdef", k=4)) for _ in range(size)]
+    passages = [new(size) for size in (50, 51, 52, 65)]
+    texts = [new(rng.choice([0, 30, 90])) + passages[k % 4][k % 3 // 2:] + new(rng.choice([0, 40])) for k in range(24)]
+    counts = Counter(tuple(text[k:k + 51]) for text in texts for k in range(len(text) - 50))
+    want = {}
+    for doc_id, text in enumerate(texts):
+        gone = {k + n for k in range(len(text) - 50) if counts[tuple(text[k:k + 51])] > 1 for n in range(51)}
+        want[doc_id] = [word for k, word in enumerate(text) if k not in gone]
+    assert sum(map(len, want.values())) < sum(map(len, texts))
+    rows = [(doc_id, (" ", "\n ")[doc_id % 2].join(text)) for doc_id, text in enumerate(texts)]
+    assert {r.doc_id: r.text.split() for r in remove_repeats(documents(rows)).collect()} == want
+
+
 def test_empty_table(documents):
     assert without_repeats(documents([])).count() == 0
+    assert remove_repeats(documents([])).count() == 0

@@ -4,12 +4,14 @@ Bin completion works on the number of pieces of each length, so the search sees
 figures as a sequence has tokens, whatever the corpus. It takes the longest piece left and enumerates,
 longest first, the ways to fill the rest of its sequence, skipping those that another way dominates;
 the one that wastes least so far prunes the others by their least possible waste. The best filling is
-repeated while the pieces for it last. Spark then numbers the pieces of each length and each number
+repeated while the pieces for it last. Best-fit decreasing gives a first plan, which the search has to
+beat. Spark then numbers the pieces of each length and each number
 says where the piece goes.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,11 +50,33 @@ def best_filling(room: int, counts: dict[int, int]) -> dict[int, int]:
     return best
 
 
+def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """A plan that puts each piece, longest first, where it leaves the least room; equal sequences are one entry."""
+    groups: list[tuple[int, int, dict[int, int]]] = []  # (room, sequences, filling), least room first
+    for length, n in sorted(counts.items(), reverse=True):
+        while n:
+            at = bisect.bisect_left(groups, length, key=lambda x: x[0])
+            room, times, filling = groups.pop(at) if at < len(groups) else (capacity, n, {})
+            # A sequence that took a piece has the least room for the next one too, until it is full.
+            each = min(n, room // length)
+            used = min(times, n // each)
+            if filling and used < times:
+                bisect.insort(groups, (room, times - used, filling), key=lambda x: x[0])
+            bisect.insort(groups, (room - each * length, used, {**filling, length: each}), key=lambda x: x[0])
+            n -= used * each
+    return [(times, filling) for _, times, filling in groups]
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
     """(number of sequences, {length: pieces of it in each}) that hold all pieces."""
     counts = {length: n for length, n in counts.items() if n}
+    first_plan = best_fit_decreasing(counts, capacity)
+    to_beat, sequences = sum(times for times, _ in first_plan), 0
+    tokens = sum(length * n for length, n in counts.items())
     plan = []
     while counts:
+        if sequences - (-tokens // capacity) >= to_beat:
+            return first_plan
         longest = max(counts)
         counts[longest] -= 1
         filling = best_filling(capacity - longest, counts)
@@ -63,8 +87,10 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, dic
             counts[length] -= times * n
             if not counts[length]:
                 del counts[length]
+            tokens -= times * n * length
+        sequences += times
         plan.append((times, filling))
-    return plan
+    return plan if sequences < to_beat else first_plan
 
 
 def _placer(plan: list[tuple[int, dict[int, int]]]):

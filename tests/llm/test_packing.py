@@ -44,6 +44,13 @@ def test_plans_are_near_the_fewest():
     assert extra <= 3
 
 
+def test_pieces_of_few_lengths_take_no_more_than_best_fit_decreasing():
+    counts = {382: 306, 210: 138, 141: 116}
+    plan = plan_sequences(counts, 1024)
+    assert sum(times for times, _ in plan) <= 168
+    assert {length: sum(times * filling.get(length, 0) for times, filling in plan) for length in counts} == counts
+
+
 def test_many_pieces_reach_the_lower_bound():
     rng = np.random.default_rng(1)
     lengths = np.minimum(rng.lognormal(6, 1, 50_000).astype(int) + 1, 1024)

@@ -19,8 +19,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-MESSAGES = "array<struct<role: string, text: string>>"
 #: Strings that chat templates use as marks; none is left as it is inside a text.
 _CONTROL = re.compile(r"([<\[])(\\*)(\|\w*\|>|/?s>|/?INST\]|</?SYS>>)")
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(\|\w*\|>|/?s>|/?INST\]|</?SYS>>)")
@@ -69,38 +69,43 @@ class _Message:
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted events to one row per conversation; a conversation may run over several batches."""
-    schema = None
-    current, messages = None, {}
+    """Sorted events to one row per message; a message's events may run over several batches."""
+    schema, current, message = None, None, None
 
-    def finished() -> pa.RecordBatch:
-        rows = [{"role": m.role, "text": m.text()} for _, m in sorted(messages.items(), key=lambda x: (x[0] is None, x[0]))]
-        kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-        return pa.RecordBatch.from_arrays([pa.array([current], schema.field("conv_id").type), pa.array([rows], kind)], ["conv_id", "messages"])
+    def finished(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [schema.field("conv_id").type, schema.field("turn").type, pa.string(), pa.string()]
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                          ["conv_id", "turn", "role", "text"])
 
     for batch in batches:
-        schema = batch.schema
+        schema, rows = batch.schema, []
         for event in batch.to_pylist():
-            if messages and event["conv_id"] != current:
-                yield finished()
-                messages = {}
-            current = event["conv_id"]
-            messages.setdefault(event["turn"], _Message()).apply(event)
-    if messages:
-        yield finished()
+            if message is None or (event["conv_id"], event["turn"]) != current:
+                if message:
+                    rows.append((*current, message.role, message.text()))
+                current, message = (event["conv_id"], event["turn"]), _Message()
+            message.apply(event)
+        if rows:
+            yield finished(rows)
+    if message:
+        yield finished([(*current, message.role, message.text())])
 
 
 def fold_events(events: DataFrame) -> DataFrame:
     """(conv_id, messages): the final messages of every conversation, by turn.
 
-    Each conversation is folded by one task, event by event, which holds only its messages so far.
-    A null text is empty, a role stays until an event names another, events of equal sequence apply
-    in order of turn, kind and text, and events without ``conv_id`` are one conversation.
+    An event changes only the message of its turn, so each message is folded on its own, event by event,
+    and only finished messages are brought together. A null text is empty, a role stays until an event
+    names another, events of equal sequence apply in order of kind and text, and events without
+    ``conv_id`` are one conversation.
     """
-    kind = events.schema["conv_id"].dataType.simpleString()
-    return (events.select("conv_id", "sequence", "turn", "kind", "role", "text", "start", "length").repartition("conv_id")
-            .sortWithinPartitions("conv_id", "sequence", "turn", "kind", "text")
-            .mapInArrow(_fold, f"conv_id {kind}, messages {MESSAGES}"))
+    kinds = [events.schema[name].dataType.simpleString() for name in ("conv_id", "turn")]
+    messages = (events.select("conv_id", "sequence", "turn", "kind", "role", "text", "start", "length").repartition("conv_id", "turn")
+                .sortWithinPartitions("conv_id", "turn", "sequence", "kind", "text")
+                .mapInArrow(_fold, f"conv_id {kinds[0]}, turn {kinds[1]}, role string, text string"))
+    # A missing turn comes last.
+    in_order = F.array_sort(F.collect_list(F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")))
+    return messages.groupBy("conv_id").agg(F.transform(in_order, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text"))).alias("messages"))
 
 
 def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
+from reviewscope.llm import chat
 from reviewscope.llm.chat import escape, fold_events, learned_text, parse_chat, render_chats, unescape
 
 EVENT = "conv_id bigint, sequence bigint, turn bigint, kind string, role string, text string, start bigint, length bigint"
@@ -45,3 +46,24 @@ def test_nulls_and_an_empty_log(spark):
     found = render_chats(fold_events(spark.createDataFrame(rows, EVENT))).collect()
     assert {r.conv_id: parse_chat(r.formatted) for r in found} == {None: [("", "x")], 1: [("assistant", "new")]}
     assert render_chats(fold_events(spark.createDataFrame([], EVENT))).count() == 0
+
+
+def test_a_long_conversation_is_folded_by_several_tasks(spark, monkeypatch):
+    # Invented messages.
+    events = spark.createDataFrame([(1, 2 * turn + k, turn, "delta", "user", f"{turn}.", None, None) for turn in range(100) for k in range(2)], EVENT)
+    tasks, fold = spark.sparkContext.accumulator(0), chat._fold
+
+    def counted(batches):
+        folded = list(fold(batches))
+        tasks.add(bool(folded))
+        yield from folded
+
+    monkeypatch.setattr(chat, "_fold", counted)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        [row] = fold_events(events).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert [m.text for m in row.messages] == [f"{turn}.{turn}." for turn in range(100)]
+    assert tasks.value > 1

@@ -147,16 +147,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # One class per distinct shingle set, named by its smallest doc_id; a missing id sorts last.
     last = F.lit(2**63 - 1)
     classes = (sketches.where("set_hash is not null").groupBy("set_hash")
-               .agg(F.min(F.coalesce("doc_id", last)).alias("doc_id"), F.first("signature").alias("signature"))
-               .select(F.struct("doc_id", "set_hash").alias("node"), "signature"))
+               .agg(F.min(F.struct(F.coalesce("doc_id", last).alias("doc_id"), "text_hash")).alias("own"), F.first("signature").alias("signature"))
+               .select(F.struct("own.doc_id", "set_hash").alias("node"), "own.text_hash", "signature"))
     classes = _stored(classes, "near-duplicate-classes")
     keys = classes.mapInArrow(_keys, f"key bigint, node {_NODE}")
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1").drop("n")
     keys = _stored(keys.join(shared, "key"), "near-duplicate-keys")
 
-    # Texts of the classes that share a key with another, found by any one document of the class.
-    found = keys.select("node").distinct().select("node", "node.doc_id")
-    texts = (documents.withColumn("doc_id", F.coalesce("doc_id", last)).join(found, "doc_id")
+    # Texts of the classes that share a key with another, found by one document of the class. Many
+    # documents may have no id, so its text counts too.
+    found = classes.join(keys.select("node").distinct(), "node", "left_semi").select("node", "node.doc_id", "text_hash")
+    texts = (documents.select(F.coalesce("doc_id", last).alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")).join(found, ["doc_id", "text_hash"])
              .mapInArrow(_own_texts, f"node {_NODE}, text string, n_shingles bigint, chunks array<bigint>, bits array<bigint>")
              .dropDuplicates(["node"]))
     texts = _stored(texts, "near-duplicate-texts")

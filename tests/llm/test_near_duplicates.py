@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+from reviewscope.llm import near_duplicates
 from reviewscope.llm.components import connected_components
 from reviewscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -65,3 +66,24 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(1, 60)] + [(100, k) for k in range(101, 150)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u int, v int")).collect()}
     assert found == {**{k: 1 for k in range(1, 61)}, **{k: 100 for k in range(100, 150)}}
+
+
+def test_documents_without_id_are_not_joined_with_each_others_classes(spark, documents, monkeypatch):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(40):
+        words = [f"w{rng.randrange(10_000)}" for _ in range(100)]
+        rows += [(None, " ".join(words)), (None, " ".join([*words, "more"]))]
+    joined, own_texts = spark.sparkContext.accumulator(0), near_duplicates._own_texts
+
+    def counted(batches):
+        def passed():
+            for batch in batches:
+                joined.add(batch.num_rows)
+                yield batch
+        yield from own_texts(passed())
+
+    monkeypatch.setattr(near_duplicates, "_own_texts", counted)
+    found = near_duplicate_groups(documents(rows)).collect()
+    assert len(found) == len(rows)
+    assert 0 < joined.value <= len(rows)

@@ -13,6 +13,7 @@ from reviewscope.llm.quality import held_out, quality_scores, train_quality_mode
 from reviewscope.llm.repeated_text import without_repeats
 from reviewscope.llm.tokens import default_ranks_path, token_pieces
 from reviewscope.llm.web_archive import read_archive, write_archive
+from reviewscope.llm.whitening import fit_whitening, integer_vectors, whiten
 from reviewscope.session import new_output_dir
 from reviewscope.sources.tables import load_table
 
@@ -76,3 +77,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): every document's group of near duplicates."""
     return near_duplicate_groups(load_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(vec_id, component, n, deviation, whitened, explained, identity_error): every usable vector on up to 16 components."""
+    vectors = integer_vectors(load_table(spark, tables_dir, "embeddings"), ["vec_id"])
+    model = fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    return whiten(vectors, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), F.col("deviation").cast("bigint").alias("deviation"), "whitened",
+        F.array(*map(F.lit, model.explained.tolist()))[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewscope.llm.decontamination import benchmark_matches
 from reviewscope.llm.licenses import find_licenses
 from reviewscope.llm.near_duplicates import near_duplicate_groups
+from reviewscope.llm.near_vectors import near_vector_groups
 from reviewscope.llm.packing import pack
 from reviewscope.llm.quality import held_out, quality_scores, train_quality_model
 from reviewscope.llm.repeated_text import without_repeats
@@ -79,6 +80,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(load_table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(vec_id, n_links, component_id, kept): every vector's number of near duplicates and its group."""
+    return near_vector_groups(load_table(spark, tables_dir, "embeddings"))
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(vec_id, component, n, deviation, whitened, explained, identity_error): every usable vector on up to 16 components."""
     vectors = integer_vectors(load_table(spark, tables_dir, "embeddings"), ["vec_id"])

@@ -275,12 +275,13 @@ def without_repeats(documents: DataFrame, keep: list[str] | None = None, as_text
     of texts that occur twice, both lose their bytes. A null text is empty; texts of under 400 bytes
     lose nothing, unless by words; repeated rows are copies of each other, with or without ``doc_id``.
     """
-    table = documents.select(F.struct(*(keep or documents.columns)).alias("document"), F.coalesce("doc_id", F.lit(-2**63)).cast("bigint").alias("doc_key"),
+    table = documents.select(F.struct(*(keep or documents.columns)).alias("document"), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("doc_key"),
                              F.hash("text").alias("text_hash"), "text")
-    texts = table.select("doc_key", "text_hash", "text")
-    ranges = repeated_ranges(texts.where(F.octet_length("text") >= BYTES.window))
+    # Both searches read the same texts, so that Spark deals these out only once.
+    texts = table.select("doc_key", "text_hash", "text").where(F.octet_length("text") >= (2 * WORDS.window - 1 if by_words else BYTES.window))
+    ranges = repeated_ranges(texts)
     if by_words:
-        words = repeated_ranges(texts.where(F.octet_length("text") >= 2 * WORDS.window - 1), WORDS).withColumnRenamed("ranges", "word_ranges")
+        words = repeated_ranges(texts, WORDS).withColumnRenamed("ranges", "word_ranges")
         ranges = (ranges.unionByName(words, allowMissingColumns=True).groupBy("doc_key", "text_hash")
                   .agg(*(F.first(x, ignorenulls=True).alias(x) for x in ("ranges", "word_ranges"))))
     else:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewscope.llm import repeated_text
 from reviewscope.llm.repeated_text import remove_repeats, without_repeats
@@ -75,3 +76,14 @@ def test_repeated_runs_of_51_words_go_however_short(documents, monkeypatch, in_m
 def test_empty_table(documents):
     assert without_repeats(documents([])).count() == 0
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_texts_without_id_are_told_apart_when_their_hashes_agree(spark, documents):
+    rng = random.Random(9)
+    passage, own = (" ".join(rng.choices("abcdefgh", k=300)) for _ in range(2))
+    texts = [spark.range(120_000).select(F.concat(F.lit(text), F.col("id").cast("string")).alias(name)).withColumn("hash", F.hash(name))
+             for text, name in ((passage, "repeating"), (own, "unique"))]
+    pair = texts[0].join(texts[1], "hash").orderBy("repeating", "unique").first()
+    found = without_repeats(documents([(None, pair.repeating), (None, pair.unique), (1, passage)]), ["text"]).collect()
+    assert {r.document.text: bytes(r.kept).decode() for r in found} == {
+        pair.repeating: pair.repeating[len(passage):], pair.unique: pair.unique, passage: ""}

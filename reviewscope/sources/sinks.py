@@ -86,11 +86,28 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path(path))
 
 
-def partition_values(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The values of the whole-number partition column ``name`` of the table at ``path``, if there is one."""
+def partition_names(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The values of the partition column ``name`` of the table at ``path``, if there is one, as text."""
     hadoop_path, files = _file_system(spark, path)
     found = files.globStatus(hadoop_path(f"{path}/{name}=*")) or []
-    return sorted(int(status.getPath().getName().split("=")[1]) for status in found)
+    return [status.getPath().getName().split("=", 1)[1] for status in found]
+
+
+def partition_values(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The values of the whole-number partition column ``name`` of the table at ``path``, if there is one."""
+    return sorted(map(int, partition_names(spark, path, name)))
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as the partition ``version`` of the table at ``path``; it appears in one step, complete.
+
+    A version is never replaced: if another job has written it in the meantime, this one fails.
+    """
+    new, final = f"{path}/new-{uuid.uuid4().hex[:12]}", f"{path}/version={version}"
+    df.write.parquet(new)
+    hadoop_path, files = _file_system(df.sparkSession, path)
+    if files.exists(hadoop_path(final)) or not files.rename(hadoop_path(new), hadoop_path(final)):
+        raise OSError(f"cannot write {final}, which another job may have written; the new output is {new}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

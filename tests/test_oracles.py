@@ -2,7 +2,7 @@
 
 import pytest
 
-from reviewscope.plans import cities, insights, layouts, quality, reviews
+from reviewscope.plans import cities, discovery, insights, layouts, quality, reviews
 from tests.conftest import data_dir
 from tests.oracle import compare
 
@@ -62,6 +62,7 @@ CASES = [
     (insights, "reviewer_retention", "REVIEWER_RETENTION_SQL"),
     (insights, "word_ratings", "WORD_RATINGS_SQL"),
     (insights, "category_ratings", "CATEGORY_RATINGS_SQL"),
+    (discovery, "similar_businesses", "SIMILAR_BUSINESSES_SQL"),
 ]
 
 

@@ -14,6 +14,9 @@ from reviewscope.session import work_dir
 #: A reviewer of more businesses than this is never expanded into pairs of businesses.
 BUSY_BUSINESSES = 300
 
+#: What the most popular business may gain in a recommendation's score, where liking for certain is about 1.
+POPULARITY = (0.0, 1.0, 10.0, 100.0, 10_000.0)
+
 
 def similar_businesses(reviews: DataFrame, k: int = 10, busy: int = BUSY_BUSINESSES) -> DataFrame:
     """(business_id, position, other_business_id, n_shared, similarity): the ``k`` most alike others of each business.
@@ -76,15 +79,43 @@ def _best_of_block(k: int):
     return score
 
 
+def _factors(known: DataFrame, **settings) -> tuple[DataFrame, DataFrame]:
+    """(id, features) of users and of businesses; a business's last feature is how popular it is, 1 at most."""
+    model = ALS(implicitPrefs=True, seed=7, checkpointInterval=5, userCol="user", itemCol="business", ratingCol="liking", **settings).fit(known)
+    popular = known.groupBy("business").agg(F.count("*").alias("n"))
+    share = (F.col("n") / popular.agg(F.max("n")).scalar()).cast("float")
+    return model.userFactors, model.itemFactors.join(popular, F.col("id") == F.col("business")).select("id", F.array_append("features", share).alias("features"))
+
+
+def _best_unseen(users: DataFrame, businesses: DataFrame, seen: DataFrame, popularity: float, k: int, block: int) -> DataFrame:
+    """(user, business, score, position): the ``k`` best unseen businesses of each of ``users``.
+
+    Blocks of users meet blocks of businesses, each with the pairs seen between the two, so a task's memory
+    doesn't depend on how many businesses somebody has reviewed.
+    """
+    number = lambda name: F.floor(F.col(name) / block).cast("int")
+    blocks = lambda side: F.sequence(F.lit(0), F.lit((side.agg(F.max("id")).first()[0] or 0) // block))
+    none = F.lit(None).cast("int")
+    rows = (users.select(F.lit("user").alias("kind"), F.col("id").alias("user"), none.alias("business"), F.array_append("features", F.lit(popularity).cast("float")).alias("factors"))
+            .withColumn("u", number("user")).withColumn("b", F.explode(blocks(businesses)))
+            .unionByName(businesses.select(F.lit("business").alias("kind"), none.alias("user"), F.col("id").alias("business"), F.col("features").alias("factors"))
+                         .withColumn("b", number("business")).withColumn("u", F.explode(blocks(users))))
+            .unionByName(seen.join(users, F.col("user") == F.col("id"), "left_semi").select(
+                F.lit("seen").alias("kind"), "user", "business", F.lit(None).cast("array<float>").alias("factors"), number("user").alias("u"), number("business").alias("b"))))
+    best = rows.groupBy("u", "b").applyInPandas(_best_of_block(k), "user int, business int, score double")
+    return top_k_per_group(best, ["user"], [F.desc("score"), F.col("business")], k)
+
+
 def recommend_businesses(reviews: DataFrame, k: int = 10, rank: int = 16, rounds: int = 10, weight: float = 4.0,
-                         regularization: float = 0.05, block: int = 4096) -> DataFrame:
+                         regularization: float = 0.05, block: int = 4096, trial_users: int = 2000) -> DataFrame:
     """(user_id, position, business_id, score): ``k`` businesses that each reviewer hasn't reviewed and would like.
 
     Reviewers and businesses get factors by alternating least squares. Every review shows that a reviewer likes a
     business, the more surely the more stars above two it has on average; one or two stars, or none given, hardly
-    count. Blocks of reviewers meet blocks of businesses, each with the reviews
-    that link the two, so a task's memory doesn't depend on how many businesses somebody has reviewed. Rows
-    without user or business are left out. A reviewer gets fewer than ``k`` if fewer are left.
+    count. Where tastes differ little, a business's popularity says more than its factors. How much it adds to the
+    score is therefore tried out first: a model without a fifth of the reviews recommends to up to ``trial_users``
+    reviewers, and the addition that finds most of what they liked among that fifth is taken. Rows without user
+    or business are left out. A reviewer gets fewer than ``k`` if fewer are left.
     """
     work_dir(reviews.sparkSession)
     known = reviews.where("user_id is not null and business_id is not null").groupBy("user_id", "business_id").agg(
@@ -94,19 +125,16 @@ def recommend_businesses(reviews: DataFrame, k: int = 10, rank: int = 16, rounds
         F.col("user_id_n").alias("user"), F.col("business_id_n").alias("business"), F.col("liking").cast("float").alias("liking")).checkpoint()
     if known.isEmpty():
         return reviews.sparkSession.createDataFrame([], "user_id string, position bigint, business_id string, score double")
-    model = ALS(rank=rank, maxIter=rounds, regParam=regularization, alpha=weight, implicitPrefs=True, seed=7, checkpointInterval=5,
-                userCol="user", itemCol="business", ratingCol="liking").fit(known)
-
-    user_block, business_block = (F.floor(F.col(name) / block).cast("int") for name in ("user", "business"))
-    last_user, last_business = (F.lit((side.count() - 1) // block) for side in (users, businesses))
-    none = F.lit(None).cast("int")
-    rows = (model.userFactors.select(F.lit("user").alias("kind"), F.col("id").alias("user"), none.alias("business"), F.col("features").alias("factors"))
-            .withColumn("u", user_block).withColumn("b", F.explode(F.sequence(F.lit(0), last_business)))
-            .unionByName(model.itemFactors.select(F.lit("business").alias("kind"), none.alias("user"), F.col("id").alias("business"), F.col("features").alias("factors"))
-                         .withColumn("b", business_block).withColumn("u", F.explode(F.sequence(F.lit(0), last_user))))
-            .unionByName(known.select(F.lit("seen").alias("kind"), "user", "business", F.lit(None).cast("array<float>").alias("factors"),
-                                      user_block.alias("u"), business_block.alias("b"))))
-    best = rows.groupBy("u", "b").applyInPandas(_best_of_block(k), "user int, business int, score double")
-    ranked = top_k_per_group(best, ["user"], [F.desc("score"), F.col("business")], k)
+    settings = {"rank": rank, "maxIter": rounds, "regParam": regularization, "alpha": weight}
+
+    apart = F.pmod(F.xxhash64("user", "business"), F.lit(5)) == 0
+    rest, liked = known.where(~apart), known.where(apart & (F.col("liking") > 1))
+    popularity = POPULARITY[0]
+    if not rest.isEmpty() and not liked.isEmpty():
+        tried, offered = _factors(rest, **settings)
+        tried = tried.join(liked, F.col("id") == F.col("user"), "left_semi").orderBy(F.xxhash64("id"), "id").limit(trial_users).checkpoint()
+        hits = {share: _best_unseen(tried, offered, rest, share, k, block).join(liked, ["user", "business"]).count() for share in POPULARITY}
+        popularity = max(POPULARITY, key=hits.__getitem__)
+    ranked = _best_unseen(*_factors(known, **settings), known, popularity, k, block)
     return ranked.join(users, F.col("user") == F.col("user_id_n")).join(businesses, F.col("business") == F.col("business_id_n")).select(
         "user_id", "position", "business_id", "score")

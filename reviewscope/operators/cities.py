@@ -181,3 +181,22 @@ def unreviewed_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFram
     known = businesses.select("business_id").where(F.col("business_id").isNotNull()).distinct()
     reviewed = reviews.select("business_id").where(F.col("business_id").isNotNull()).distinct()
     return known.join(reviewed, "business_id", "left_anti")
+
+
+def rating_cube(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Joined reviews by every subset of state, city and year, the empty one included.
+
+    Returns ``by_state``, ``by_city`` and ``by_year`` (whether the subset has the column), ``state``, ``city`` and ``year``
+    (null where it hasn't), ``n_review``, ``avg_stars`` and ``n_user_approx``. Reviewers are counted by mergeable sketches
+    of about 2 % error, so reviews are read once and every subtotal is made from the finest figures.
+    """
+    sketch = lambda column: F.hll_sketch_agg(column)
+    per_business = reviews.where("business_id is not null").groupBy("business_id", review_year("date").alias("year")).agg(
+        F.count("*").alias("rows"), F.count("stars").alias("rated"), F.sum("stars").alias("total"), sketch("user_id").alias("users"))
+    copies = businesses.where("business_id is not null").groupBy("business_id", "state", "city").agg(F.count("*").alias("copies"))
+    finest = per_business.join(copies, "business_id").groupBy("state", "city", "year").agg(
+        *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("rows", "rated", "total")), F.hll_union_agg("users").alias("users"))
+    return finest.cube("state", "city", "year").agg(
+        *((F.grouping(name) == 0).alias(f"by_{name}") for name in ("state", "city", "year")), F.sum("rows").alias("n_review"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_stars"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_user_approx")).select(
+        "by_state", "by_city", "by_year", "state", "city", "year", "n_review", "avg_stars", "n_user_approx")

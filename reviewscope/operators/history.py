@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewscope.functions.dates import posting_epoch_seconds
 from reviewscope.operators.merge import ARRIVAL_ORDER
 
 VERSIONED = ["name", "city", "state", "is_open"]
@@ -36,3 +37,18 @@ def extend_history(history: DataFrame | None, objects: DataFrame) -> DataFrame:
         "business_id", (F.coalesce(F.max("version").over(business), F.lit(1)) + F.row_number().over(in_order) - 1).alias("version"),
         "fields.*", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), F.col("last").alias("seen"))
     return versions if history is None else history.where("valid_to is not null").unionByName(versions)
+
+
+def ratings_by_version(reviews: DataFrame, history: DataFrame) -> DataFrame:
+    """(business_id, version, name, city, n_review, avg_stars): reviews under the version of their business that held when posted.
+
+    Reviews from before the first version are version 0, without name and city. Reviews without a valid posting
+    time or of a business without versions are left out. Each business is one row with the starts of its
+    versions when it meets its reviews, which are then added up before they move again.
+    """
+    starts = history.groupBy("business_id").agg(F.collect_list(F.unix_micros("valid_from")).alias("starts"))
+    dated = reviews.select("business_id", "stars", (posting_epoch_seconds("date") * 1_000_000).alias("posted")).where("posted is not null")
+    version = F.size(F.filter("starts", lambda start: start <= F.col("posted"))).cast("bigint")
+    rated = dated.join(starts, "business_id").groupBy("business_id", version.alias("version")).agg(F.count("*").alias("n_review"), F.avg("stars").alias("avg_stars"))
+    named = history.select("business_id", F.col("version").cast("bigint").alias("version"), "name", "city")
+    return rated.join(named, ["business_id", "version"], "left").select("business_id", "version", "name", "city", "n_review", "avg_stars")

@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.operators import cities, merge
-from reviewscope.operators.history import HISTORY_COLUMNS, extend_history
+from reviewscope.operators.history import HISTORY_COLUMNS, extend_history, ratings_by_version
 from reviewscope.operators.ranking import with_position
 from reviewscope.plans.feeds import arrival_batches, merge_into_table
 from reviewscope.schemas import BUSINESS_MERGE_FIELDS, REVIEW_FIELDS
 from reviewscope.session import new_output_dir
 from reviewscope.sources.sinks import table_exists, write_city_csv, write_table
-from reviewscope.sources.tables import load_business_lines, load_review_lines
+from reviewscope.sources.tables import load_business_lines, load_review_lines, load_reviews
 
 
 def apply_new_files(lines: DataFrame, applied_dir: str, apply: Callable[[DataFrame], None]) -> None:
@@ -68,3 +68,8 @@ def business_history_job(spark: SparkSession, tables_dir: str, table_dir: str |
     for lines in arrival_batches(load_business_lines(spark, tables_dir), batches):
         update_business_history(spark, lines, table_dir)
     return spark.read.parquet(table_dir).select(*HISTORY_COLUMNS)
+
+
+def ratings_by_business_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, version, name, city, n_review, avg_stars): ratings under the name and city of their time."""
+    return ratings_by_version(load_reviews(spark, tables_dir), business_history_job(spark, tables_dir, batches=1))

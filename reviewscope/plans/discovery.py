@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewscope.operators import similar
-from reviewscope.sources.tables import load_reviews
+from reviewscope.operators import nearby, similar
+from reviewscope.sources.tables import load_businesses, load_reviews
 
 
 def similar_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,3 +29,23 @@ FROM scored QUALIFY position <= 10
 def recommend_businesses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(user_id, position, business_id, score): ten businesses that each reviewer hasn't reviewed and would like."""
     return similar.recommend_businesses(load_reviews(spark, tables_dir))
+
+
+def nearby_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, position, other_business_id, avg_stars, distance_km): the ten best-rated others within 50 km."""
+    return nearby.nearby_businesses(load_reviews(spark, tables_dir), load_businesses(spark, tables_dir))
+
+
+NEARBY_BUSINESSES_SQL = """
+WITH located AS (SELECT DISTINCT business_id, latitude, longitude FROM businesses
+                 WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+     rated AS (SELECT business_id, avg(stars) AS avg_stars FROM reviews GROUP BY business_id HAVING avg(stars) IS NOT NULL),
+     measured AS (
+         SELECT a.business_id, b.business_id AS other_business_id, any_value(avg_stars) AS avg_stars,
+                min(2 * 6371.0088 * asin(sqrt(least(1, sin(radians(a.latitude - b.latitude) / 2) ** 2 +
+                    cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2)))) AS distance_km
+         FROM located a JOIN located b ON a.business_id <> b.business_id JOIN rated ON rated.business_id = b.business_id GROUP BY ALL)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY avg_stars DESC, other_business_id) AS position,
+       other_business_id, avg_stars, distance_km
+FROM measured WHERE distance_km <= 50 QUALIFY position <= 10
+"""

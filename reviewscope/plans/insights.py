@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewscope.operators import businesses, merge, reviewers
+from reviewscope.operators import businesses, cities, merge, periods, reviewers, rings
 from reviewscope.plans.reviews import VALID_DATE_SQL
 from reviewscope.sources.tables import load_business_lines, load_businesses, load_reviews
 
@@ -70,3 +70,27 @@ def reconcile_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(business_id, status, n_table_row): businesses missing from the table or its feed, or that differ."""
     current = merge.upsert_businesses(load_business_lines(spark, tables_dir))
     return businesses.reconcile_businesses(load_businesses(spark, tables_dir), current)
+
+
+def reviewer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, ring_id, n_member, n_link): reviewers who keep rating the same businesses at about the same time."""
+    return rings.reviewer_rings(load_reviews(spark, tables_dir))
+
+
+def rating_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, period, first_day, last_day, n_review, avg_stars): when each business's level of rating shifted."""
+    return periods.rating_periods(load_reviews(spark, tables_dir))
+
+
+def rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and reach by state, city and year with all subtotals."""
+    return cities.rating_cube(load_reviews(spark, tables_dir), load_businesses(spark, tables_dir))
+
+
+#: The same subtotals with exact numbers of reviewers.
+RATING_CUBE_SQL = """
+SELECT grouping(state) = 0 AS by_state, grouping(city) = 0 AS by_city, grouping(year) = 0 AS by_year, state, city, year,
+       count(*) AS n_review, avg(stars) AS avg_stars, count(DISTINCT user_id) AS n_user
+FROM (SELECT b.state, b.city, TRY_CAST(split_part(date, '-', 1) AS INTEGER) AS year, stars, user_id FROM reviews JOIN businesses b USING (business_id))
+GROUP BY CUBE (state, city, year)
+"""

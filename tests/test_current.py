@@ -45,3 +45,15 @@ def test_city_ratings_follow_both_feeds(spark, scratch):
     report = read_city_csv(spark, f"{scratch}/parts/report").collect()
     assert [r.city for r in report] == [r.city for r in sorted(whole, key=lambda r: r.position)]
     assert sum(r.n_review for r in whole) > 0
+
+
+def test_ratings_stay_with_the_version_of_their_time(spark):
+    def shop(city):
+        return {"business_id": "a", "name": "A", "city": city, "state": "X", "is_open": 1}
+    history = current.extend_history(None, current.merge.feed_objects(
+        feed(spark, (5, shop("old")), (8, shop("passing")), (8, shop("new")), (9, {"business_id": "b"})), current.BUSINESS_MERGE_FIELDS))
+    posted = [("a", "2020-01-04 23:59:59", 1.0), ("a", "2020-01-05 00:00:00", 2.0), ("a", "2020-01-07 12:00:00", None), ("a", "2020-01-08 00:00:00", 4.0),
+              ("a", "2020-01-08 00:00:00", 4.0), ("a", "2020-02-30 00:00:00", 5.0), ("a", None, 5.0), ("b", "2020-01-01 00:00:00", None), ("c", "2020-01-09 00:00:00", 5.0)]
+    found = current.ratings_by_version(spark.createDataFrame(posted, "business_id string, date string, stars double"), history).collect()
+    assert sorted(map(tuple, found), key=repr) == [
+        ("a", 0, None, None, 1, 1.0), ("a", 1, "A", "old", 2, 2.0), ("a", 3, "A", "new", 2, 4.0), ("b", 0, None, None, 1, None)]

@@ -63,6 +63,7 @@ CASES = [
     (insights, "word_ratings", "WORD_RATINGS_SQL"),
     (insights, "category_ratings", "CATEGORY_RATINGS_SQL"),
     (discovery, "similar_businesses", "SIMILAR_BUSINESSES_SQL"),
+    (discovery, "nearby_businesses", "NEARBY_BUSINESSES_SQL"),
 ]
 
 

@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewscope.operators import cities, merge
+from reviewscope.operators import changes, cities, merge
 from reviewscope.operators.history import HISTORY_COLUMNS, extend_history, ratings_by_version
 from reviewscope.operators.ranking import with_position
-from reviewscope.plans.feeds import arrival_batches, merge_into_table
-from reviewscope.schemas import BUSINESS_MERGE_FIELDS, REVIEW_FIELDS
+from reviewscope.plans import record_log
+from reviewscope.plans.feeds import RATING_FIELDS, arrival_batches
+from reviewscope.plans.file_log import lines_of_new_files
+from reviewscope.schemas import BUSINESS_CITY_FIELDS, BUSINESS_MERGE_FIELDS, REVIEW_FIELDS
 from reviewscope.session import new_output_dir
 from reviewscope.sources.sinks import table_exists, write_city_csv, write_table
 from reviewscope.sources.tables import load_business_lines, load_review_lines, load_reviews
@@ -24,23 +26,23 @@ def apply_new_files(lines: DataFrame, applied_dir: str, apply: Callable[[DataFra
     files, spark = lines.select("file_name").distinct(), lines.sparkSession
     if table_exists(spark, applied_dir):
         applied = spark.read.parquet(applied_dir)
-        lines = lines.join(applied, "file_name", "left_anti")
-        files = files.unionByName(applied).distinct()
+        lines, files = lines_of_new_files(lines, applied)
+        files = files.unionByName(applied)
     apply(lines)
     write_table(files, applied_dir)
 
 
 def update_city_ratings(spark: SparkSession, review_lines: DataFrame, business_lines: DataFrame, state_dir: str) -> DataFrame:
-    """Merge new feed files into the current tables under ``state_dir``, then rank the cities.
+    """Add new feed files to the current tables under ``state_dir``, then rank the cities.
 
     Returns (city, stars, n_review, position), each current review counted once in the current city of
     its business, and writes ``city,stars`` as CSV to ``state_dir/report``.
     """
-    for lines, fields, key, name in ((business_lines, BUSINESS_MERGE_FIELDS, "business_id", "businesses"),
-                                     (review_lines, REVIEW_FIELDS, "review_id", "reviews")):
-        apply_new_files(lines, f"{state_dir}/{name}-files",
-                        lambda new: merge_into_table(spark, new, fields, key, f"{state_dir}/{name}"))
-    current = [spark.read.parquet(f"{state_dir}/{name}") for name in ("reviews", "businesses")]
+    current = []
+    for lines, fields, read, key, name in ((review_lines, REVIEW_FIELDS, RATING_FIELDS, "review_id", "reviews"),
+                                           (business_lines, BUSINESS_MERGE_FIELDS, BUSINESS_CITY_FIELDS, "business_id", "businesses")):
+        record_log.apply_new_files(lines, fields, key, f"{state_dir}/{name}")
+        current.append(record_log.read_current(spark, f"{state_dir}/{name}", [(key, "string"), *(f for f in read if f[0] != key)], key))
     rated = cities.city_review_stats(*current).selectExpr("city", "avg_stars as stars", "n_review")
     ranked = with_position(rated, cities.city_order())
     write_city_csv(ranked, f"{state_dir}/report")
@@ -73,3 +75,9 @@ def business_history_job(spark: SparkSession, tables_dir: str, table_dir: str |
 def ratings_by_business_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(business_id, version, name, city, n_review, avg_stars): ratings under the name and city of their time."""
     return ratings_by_version(load_reviews(spark, tables_dir), business_history_job(spark, tables_dir, batches=1))
+
+
+def city_rating_changes_job(spark: SparkSession, tables_dir: str, start: str = "2019-01-01 00:00:00", end: str = "2022-01-01 00:00:00") -> DataFrame:
+    """Per city, its reviews and mean rating at two dates and how many reviews came, went or changed their stars in between."""
+    objects = [merge.feed_objects(load(spark, tables_dir), fields) for load, fields in ((load_review_lines, REVIEW_FIELDS), (load_business_lines, BUSINESS_MERGE_FIELDS))]
+    return changes.city_rating_changes(*objects, start, end)

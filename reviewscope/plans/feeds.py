@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewscope.functions.dates import utc_month
 from reviewscope.functions.json_objects import BLANK, GOOD
-from reviewscope.operators import merge
+from reviewscope.plans import record_log
 from reviewscope.schemas import BUSINESS_CITY_FIELDS, BUSINESS_MERGE_FIELDS, REVIEW_FIELDS
 from reviewscope.session import new_output_dir
 from reviewscope.sources import feeds
-from reviewscope.sources.sinks import table_exists, write_table
+from reviewscope.sources.sinks import write_table
 from reviewscope.sources.tables import (load_business_lines, load_clean_business_lines, load_clean_review_lines,
                                         load_review_lines)
 
@@ -124,28 +125,27 @@ def arrival_batches(lines: DataFrame, batches: int) -> list[DataFrame]:
     return parts
 
 
-def merge_into_table(spark: SparkSession, lines: DataFrame, fields, key: str, table_dir: str) -> None:
-    """Merge a batch of feed lines into the stored table, which is made if it is not there.
-
-    Only the batch is parsed. Applying a batch again, or going on after a stop, gives the same
-    table as one run over all lines.
-    """
-    stored = spark.read.parquet(table_dir) if table_exists(spark, table_dir) else None
-    objects = merge.feed_objects(lines, fields)
-    write_table(merge.merge_batch(stored, objects, key, [name for name, _ in fields]), table_dir)
-
-
-def upsert_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """The current reviews table, into which the review feed is merged batch by batch."""
-    path = output_dir or new_output_dir(spark, "current_reviews")
+def upsert_reviews(spark: SparkSession, tables_dir: str, log_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """The current reviews, after merging the review feed into a stored log batch by batch."""
+    log_dir = log_dir or new_output_dir(spark, "current_reviews")
     for lines in arrival_batches(load_review_lines(spark, tables_dir), batches):
-        merge_into_table(spark, lines, REVIEW_FIELDS, "review_id", path)
-    return spark.read.parquet(path).select(*merge.REVIEW_TABLE_COLUMNS)
+        record_log.apply_new_files(lines, REVIEW_FIELDS, "review_id", log_dir)
+    return record_log.read_current(spark, log_dir, REVIEW_FIELDS, "review_id")
 
 
-def upsert_businesses(spark: SparkSession, tables_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """The current business table, into which the business feed is merged batch by batch."""
-    path = output_dir or new_output_dir(spark, "current_businesses")
+def upsert_businesses(spark: SparkSession, tables_dir: str, log_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """The current businesses, after merging the business feed into a stored log batch by batch."""
+    log_dir = log_dir or new_output_dir(spark, "current_businesses")
     for lines in arrival_batches(load_business_lines(spark, tables_dir), batches):
-        merge_into_table(spark, lines, BUSINESS_MERGE_FIELDS, "business_id", path)
-    return spark.read.parquet(path).select(*merge.BUSINESS_TABLE_COLUMNS)
+        record_log.apply_new_files(lines, BUSINESS_MERGE_FIELDS, "business_id", log_dir)
+    return record_log.read_current(spark, log_dir, BUSINESS_MERGE_FIELDS, "business_id")
+
+
+def withdraw_review_files_job(spark: SparkSession, tables_dir: str, months: tuple[int, ...] = (3, 6, 9, 12), log_dir: str | None = None) -> DataFrame:
+    """The current reviews as if no file had ever arrived in ``months`` (UTC, of any year), after merging all and withdrawing those."""
+    log_dir = log_dir or new_output_dir(spark, "current_reviews")
+    lines = load_review_lines(spark, tables_dir)
+    record_log.apply_new_files(lines, REVIEW_FIELDS, "review_id", log_dir)
+    faulty = F.substring(utc_month("arrived_at"), 6, 2).cast("int").isin(list(months))
+    record_log.withdraw_files(lines.where(faulty).select("file_name").distinct(), log_dir)
+    return record_log.read_current(spark, log_dir, REVIEW_FIELDS, "review_id")

@@ -3,11 +3,9 @@
 A log folder holds
 
 * ``changes/<id>``: what new feed files changed, partitioned by the files' month of arrival. Written once, never altered;
-* ``manifest/version=<n>``: one row per feed file in the log, with the partition that holds its changes.
+* ``manifest``: the files in the log and the partition that holds their changes (see :mod:`reviewscope.plans.file_log`).
 
-Only the newest manifest counts, and it appears in one step, complete. It says both which files are logged and
-where their changes are, so a stop at any point leaves the old state or the new one: changes that no manifest
-names don't exist for readers, and their files are logged again. Compacting a month writes its changes added up as
+Compacting a month writes its changes added up as
 a new partition and a manifest that names that one instead, so the older partitions are not opened again.
 """
 
@@ -19,34 +17,16 @@ from pyspark.sql import functions as F
 from reviewscope.functions.dates import utc_month
 from reviewscope.operators.merge import feed_objects
 from reviewscope.plans.feeds import arrival_batches
+from reviewscope.plans.file_log import lines_of_new_files, read_manifest
 from reviewscope.schemas import REVIEW_FIELDS
 from reviewscope.session import new_output_dir
-from reviewscope.sources.sinks import partition_names, partition_values, write_version
+from reviewscope.sources.sinks import partition_names, write_version
 from reviewscope.sources.tables import load_review_lines
 
 KEY = ["arrival_month", "business_id"]
 _LOG_ROW = "arrival_month string, business_id string, n_review bigint, n_rated bigint, sum_stars double"
 
 
-def lines_of_new_files(lines: DataFrame, logged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines, files): the lines of files whose ``file_name`` is not in ``logged``, and those names.
-
-    Finding the names reads no line's text. The lines are read by the range of new names, which Parquet
-    statistics turn into row groups to skip, since files are named by their month.
-    """
-    files = lines.select("file_name").distinct().join(logged.select("file_name"), "file_name", "left_anti")
-    first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
-    return lines.where(F.col("file_name").between(first, last)).join(files, "file_name", "left_semi"), files
-
-
-def read_manifest(spark: SparkSession, log_dir: str) -> tuple[int, DataFrame]:
-    """The newest version (-1 for a new log) and its rows: file_name, arrival_month, partition."""
-    version = max(partition_values(spark, f"{log_dir}/manifest", "version"), default=-1)
-    if version < 0:
-        return version, spark.createDataFrame([], "file_name string, arrival_month string, partition string")
-    return version, spark.read.parquet(f"{log_dir}/manifest/version={version}")
-
-
 def _write_changes(changes: DataFrame, log_dir: str) -> str:
     """Write changes under a new id, which is returned. Each month is a partition of its own."""
     path = new_output_dir(changes.sparkSession, "changes").rsplit("/", 1)[1]

@@ -3,7 +3,7 @@
 Each run over new files adds a segment with two tables: ``words``, how often each review uses each word, dealt out
 by word so that a search opens only the parts that can hold its words; and ``documents``, each review's number of
 words. Segments are never altered. An edited review is in several of them, and its latest arrival tells which one
-counts. A manifest (see :mod:`reviewscope.plans.rating_log`) names the segments and the files in them.
+counts. A manifest (see :mod:`reviewscope.plans.file_log`) names the segments and the files in them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewscope.operators.merge import ARRIVAL_ORDER, feed_objects, merge_latest
 from reviewscope.operators.ranking import top_k_per_group
 from reviewscope.plans.feeds import arrival_batches
-from reviewscope.plans.rating_log import lines_of_new_files, read_manifest
+from reviewscope.plans.file_log import lines_of_new_files, read_manifest
 from reviewscope.schemas import REVIEW_FIELDS
 from reviewscope.session import new_output_dir
 from reviewscope.sources.sinks import write_version

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators import merge
 from reviewscope.plans import feeds as feed_plans
+from reviewscope.plans import record_log
 from reviewscope.schemas import BUSINESS_CITY_FIELDS, BUSINESS_MERGE_FIELDS, FEED_LINE_SCHEMA, REVIEW_FIELDS
 from reviewscope.sources import feeds
 from reviewscope.sources.tables import load_business_lines, load_review_lines
@@ -215,8 +216,8 @@ def test_batches_merge_into_a_stored_table(spark, scratch):
     parts, path = feed_plans.arrival_batches(lines, 4), os.path.join(scratch, "current")
     assert sum(part.count() for part in parts) == lines.count() and len(parts) == 4
     for part in [*parts[:2], parts[1], *parts[2:], parts[0]]:  # one batch applied twice, one again after a restart
-        feed_plans.merge_into_table(spark, part, REVIEW_FIELDS, "review_id", path)
-    assert sorted(map(repr, spark.read.parquet(path).select(*merge.REVIEW_TABLE_COLUMNS).collect())) == want
+        record_log.apply_new_files(part, REVIEW_FIELDS, "review_id", path, fold_after=2)
+    assert sorted(map(repr, record_log.read_current(spark, path, REVIEW_FIELDS, "review_id").collect())) == want
     assert sorted(map(repr, feed_plans.upsert_reviews(spark, data_dir("sf0.01")).collect())) == want
 
 

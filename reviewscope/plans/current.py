@@ -26,7 +26,10 @@ def apply_new_files(lines: DataFrame, applied_dir: str, apply: Callable[[DataFra
     files, spark = lines.select("file_name").distinct(), lines.sparkSession
     if table_exists(spark, applied_dir):
         applied = spark.read.parquet(applied_dir)
-        lines, files = lines_of_new_files(lines, applied)
+        found = lines_of_new_files(lines, applied)
+        if found is None:
+            return
+        lines, files = found
         files = files.unionByName(applied)
     apply(lines)
     write_table(files, applied_dir)

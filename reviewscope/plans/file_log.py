@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewscope.session import work_dir
 from reviewscope.sources.sinks import partition_values
 
+#: So many file names, of about a hundred bytes each, go to every task; of more, lines are looked up by a shuffle.
+BROADCAST_FILES = 100_000
+
 
 def read_manifest(spark: SparkSession, log_dir: str) -> tuple[int, DataFrame]:
     """The newest version (-1 for a new log) and its rows."""
@@ -23,12 +27,19 @@ def read_manifest(spark: SparkSession, log_dir: str) -> tuple[int, DataFrame]:
     return version, spark.read.parquet(f"{log_dir}/manifest/version={version}")
 
 
-def lines_of_new_files(lines: DataFrame, logged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines, files): the lines of files whose ``file_name`` is not in ``logged``, and those names.
+def lines_of_new_files(lines: DataFrame, logged: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """(lines, files): the lines of files whose ``file_name`` is not in ``logged``, and those names; None if there are none.
 
     Finding the names reads no line's text. The lines are read by the range of new names, which Parquet
-    statistics turn into row groups to skip, since files are named by their month.
+    statistics turn into row groups to skip, since files are named by their month. Only if the range also holds
+    files that are logged already are lines looked up by name.
     """
-    files = lines.select("file_name").distinct().join(logged.select("file_name"), "file_name", "left_anti")
-    first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
-    return lines.where(F.col("file_name").between(first, last)).join(files, "file_name", "left_semi"), files
+    work_dir(lines.sparkSession)
+    files = lines.select("file_name").distinct().join(logged.select("file_name"), "file_name", "left_anti").checkpoint()
+    first, last, count = files.agg(F.min("file_name"), F.max("file_name"), F.count("*")).first()
+    if not count:
+        return None
+    lines = lines.where(F.col("file_name").between(first, last))
+    if not logged.where(F.col("file_name").between(first, last)).isEmpty():
+        lines = lines.join(F.broadcast(files) if count <= BROADCAST_FILES else files, "file_name", "left_semi")
+    return lines, files

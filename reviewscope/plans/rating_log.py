@@ -45,9 +45,10 @@ def log_changes(lines: DataFrame, log_dir: str) -> bool:
     """
     spark = lines.sparkSession
     version, manifest = read_manifest(spark, log_dir)
-    new, files = lines_of_new_files(lines, manifest)
-    if files.isEmpty():
+    found = lines_of_new_files(lines, manifest)
+    if found is None:
         return False
+    new, files = found
     objects = feed_objects(new, REVIEW_FIELDS).select(utc_month("arrived_at").alias("arrival_month"), "business_id", "stars")
     changes = objects.groupBy(*KEY).agg(F.count("*").alias("n_review"), F.count("stars").alias("n_rated"), F.coalesce(F.sum("stars"), F.lit(0.0)).alias("sum_stars"))
     written = _write_changes(changes, log_dir)

@@ -39,9 +39,10 @@ def apply_new_files(lines: DataFrame, fields: list[tuple[str, str]], key: str, l
     Only lines of those files are parsed. Objects without ``key`` are ignored.
     """
     version, manifest = read_manifest(lines.sparkSession, log_dir)
-    new, files = lines_of_new_files(lines, manifest)
-    if files.isEmpty():
+    found = lines_of_new_files(lines, manifest)
+    if found is None:
         return False
+    new, files = found
     carried = [name for name, _ in fields] + ["line_id", *ARRIVAL_ORDER]
     versions = feed_objects(new, fields).where(F.col(key).isNotNull()).groupBy(key, "file_name").agg(
         F.max_by(F.struct(*carried), F.struct(*ARRIVAL_ORDER)).alias("latest")).select("latest.*")

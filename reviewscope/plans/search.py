@@ -37,9 +37,10 @@ def extend_index(lines: DataFrame, index_dir: str) -> None:
     """Add the reviews of feed files that the index at ``index_dir`` doesn't have yet."""
     spark = lines.sparkSession
     version, manifest = read_manifest(spark, index_dir)
-    new, files = lines_of_new_files(lines, manifest)
-    if files.isEmpty():
+    found = lines_of_new_files(lines, manifest)
+    if found is None:
         return
+    new, files = found
     segment = new_output_dir(spark, "segment").rsplit("/", 1)[1]
     latest = merge_latest(feed_objects(new, REVIEW_FIELDS), "review_id", ["review_id", "text"])
     texts = latest.select("review_id", F.struct(*ARRIVAL_ORDER).alias("seen"), _words("text").alias("words"))

@@ -17,6 +17,8 @@ parses the line again for every reference.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,27 +33,36 @@ BAD_LINE_MESSAGE = "bad feed line"
 _SPARK_TYPE = {"string": "string", "number": "double", "integer": "bigint"}
 
 
-def _stage(lines: DataFrame, fields, allow_arrays: bool, column: str = "value") -> tuple[DataFrame, Column]:
-    """Lines with ``outcome`` and helper columns, and the expression of their records.
+@cache
+def _stages(fields: tuple, allow_arrays: bool, column: str) -> tuple[list[dict[str, Column]], Column]:
+    """Helper columns of feed lines, each stage using those before it, and the expression of a line's records.
 
-    An object that repeats a key is valid JSON and its last value counts, for which the session
-    must let variants hold such objects.
+    They are the same for every feed with these fields. Making them takes longer than parsing a small
+    file, so they are kept.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    staged = lines.withColumn("_json", parse_whole(column)).withColumn("_head", first_char(column))
     types = type_names("_json", "_head", fields)
-    staged = staged.select("*", *[t.alias(f"_t_{name}") for name, t in types.items()])
-    staged = staged.withColumn("_fits", kinds_match({n: f"_t_{n}" for n in types}, fields))
+    stages = [{"_json": parse_whole(column), "_head": first_char(column)}, {f"_t_{name}": t for name, t in types.items()},
+              {"_fits": kinds_match({n: f"_t_{n}" for n in types}, fields)}]
     array_parts = ()
-    elements = None
     if allow_arrays:
-        elements = "_elements"
-        staged = staged.withColumn("_elements", F.when(F.col("_head") == "[", array_elements("_json")))
         all_objects, all_fit = array_checks("_head", "_elements", fields)
-        staged = staged.withColumn("_arr_objects", all_objects).withColumn("_arr_fits", all_fit)
+        stages += [{"_elements": F.when(F.col("_head") == "[", array_elements("_json"))}, {"_arr_objects": all_objects, "_arr_fits": all_fit}]
         array_parts = ("_arr_objects", "_arr_fits")
-    staged = staged.withColumn("outcome", outcome_of(column, "_json", "_head", "_fits", *array_parts))
-    return staged, objects_of("_json", "_head", elements, fields, allow_arrays)
+    stages.append({"outcome": outcome_of(column, "_json", "_head", "_fits", *array_parts)})
+    return stages, objects_of("_json", "_head", "_elements" if allow_arrays else None, fields, allow_arrays)
+
+
+def _stage(lines: DataFrame, fields, allow_arrays: bool, column: str = "value") -> tuple[DataFrame, Column]:
+    """Lines with ``outcome`` and helper columns, and the expression of their records.
+
+    An object that repeats a key is valid JSON and its last value counts, for which the session
+    must let variants hold such objects.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    stages, records = _stages(tuple(map(tuple, fields)), allow_arrays, column)
+    for columns in stages:
+        lines = lines.withColumns(columns)
+    return lines, records
 
 
 def _bad_entry(fields) -> Column:

@@ -15,7 +15,7 @@ def reviewer_adjusted_ratings(reviews: DataFrame) -> DataFrame:
     reviewers give on average. Rows without user, business or rating are left out. Reviews are
     reduced to one row per reviewer and business before they meet the reviewers' averages.
     """
-    rated = reviews.select("user_id", "business_id", "stars").dropna()
+    rated = reviews.select("user_id", "business_id", "stars").where("user_id is not null and business_id is not null and stars is not null")
     pairs = rated.groupBy("user_id", "business_id").agg(F.count("*").alias("rows"), F.sum("stars").alias("total"))
     levels = rated.groupBy("user_id").agg(F.avg("stars").alias("level"))
     n_review, total = F.sum("rows"), F.sum("total")

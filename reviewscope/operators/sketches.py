@@ -5,9 +5,7 @@
   review rows crossing the join.
 * Quantiles use KLL sketches the same way (one per business, merged per city), or Spark's
   ``percentile_approx`` for a single global quantile list.
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most ``counters`` candidates
-  and their counts (a per-partition pandas step over Arrow batches), the summaries are merged
-  by a grouped sum, and the merged counts undercount by at most N / (counters + 1).
+* Heavy hitters use Spark's frequent-items sketch, which keeps a bounded number of candidates.
 """
 
 from __future__ import annotations

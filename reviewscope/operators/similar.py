@@ -63,18 +63,46 @@ def _numbered(ids: DataFrame, name: str) -> DataFrame:
     return with_position(ids.select(name).distinct(), [F.col(name)], f"{name}_n").withColumn(f"{name}_n", (F.col(f"{name}_n") - 1).cast("int"))
 
 
-def _best_of_block(k: int):
-    """Scores a block of users against a block of businesses and keeps each user's ``k`` best unseen ones."""
+def _best_of_block(k: int, step: int = 2048, together: int = 512):
+    """Finds each user's ``k`` best unseen businesses of a block.
+
+    ``together`` users at a time meet ``step`` businesses at a time, those that can score high first. By the lengths of the factors it is known
+    how much any later business can score at most, so a user whose ``k`` best are above that is done.
+    """
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         users, items, seen = (rows[rows.kind == kind] for kind in ("user", "business", "seen"))
         if not len(users) or not len(items):
             return pd.DataFrame({"user": [], "business": [], "score": []})
-        scores = np.stack(users.factors) @ np.stack(items.factors).T
-        places = [pd.Series(range(len(side)), index=side[name]) for side, name in ((users, "user"), (items, "business"))]
-        scores[places[0].reindex(seen.user).to_numpy(int), places[1].reindex(seen.business).to_numpy(int)] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        found = pd.DataFrame({"user": np.repeat(users.user.to_numpy(), best.shape[1]), "business": items.business.to_numpy()[best.ravel()],
-                              "score": np.take_along_axis(scores, best, 1).ravel().astype(float)})
+        tastes, offers = np.stack(users.factors), np.stack(items.factors)
+        long, far = np.linalg.norm(tastes[:, :-1], axis=1), np.linalg.norm(offers[:, :-1], axis=1)
+        extra = offers[:, -1] * tastes[0, -1]  # what popularity adds is the same for every user
+        order = np.lexsort((items.business, -(far * long.mean() + extra)))
+        offers, names = offers[order], items.business.to_numpy()[order]
+        far, extra = (np.maximum.accumulate(most[order][::-1])[::-1] for most in (far, extra))
+        row, column = (pd.Series(range(len(ids)), index=ids).reindex(wanted).to_numpy(int) for ids, wanted in ((users.user, seen.user), (names, seen.business)))
+        n_step = -(-len(names) // step)
+        tile = row // together * n_step + column // step
+        row, column, tile = (values[np.argsort(tile, kind="stable")] for values in (row, column, tile))
+
+        best, place = np.full((len(users), k), -np.inf, tastes.dtype), np.zeros((len(users), k), int)
+        for top in range(0, len(users), together):
+            for left in range(0, len(names), step):
+                some = slice(top, top + together)
+                able = long[some] * far[left] + extra[left]
+                open_ = top + np.flatnonzero(able + 1e-4 * np.abs(able) >= best[some].min(axis=1))
+                if not len(open_):
+                    break
+                scores = tastes[open_] @ offers[left:left + step].T
+                known = slice(*np.searchsorted(tile, top // together * n_step + left // step + np.arange(2)))
+                at = np.searchsorted(open_, row[known])
+                still = open_[np.minimum(at, len(open_) - 1)] == row[known]
+                scores[at[still], column[known][still] - left] = -np.inf
+                better = np.flatnonzero(scores.max(axis=1) > best[open_].min(axis=1))
+                both = np.hstack([best[open_[better]], scores[better]])
+                chosen = np.argpartition(both, -k, axis=1)[:, -k:]
+                places = np.where(chosen < k, np.take_along_axis(place[open_[better]], np.minimum(chosen, k - 1), 1), left + chosen - k)
+                best[open_[better]], place[open_[better]] = np.take_along_axis(both, chosen, 1), places
+        found = pd.DataFrame({"user": np.repeat(users.user.to_numpy(), k), "business": names[place.ravel()], "score": best.ravel().astype(float)})
         return found[found.score > -np.inf]
     return score
 
@@ -93,21 +121,23 @@ def _best_unseen(users: DataFrame, businesses: DataFrame, seen: DataFrame, popul
     Blocks of users meet blocks of businesses, each with the pairs seen between the two, so a task's memory
     doesn't depend on how many businesses somebody has reviewed.
     """
-    number = lambda name: F.floor(F.col(name) / block).cast("int")
-    blocks = lambda side: F.sequence(F.lit(0), F.lit((side.agg(F.max("id")).first()[0] or 0) // block))
+    n_users, n_businesses = (-(-side.count() // block) or 1 for side in (users, businesses))
+    number = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     none = F.lit(None).cast("int")
     rows = (users.select(F.lit("user").alias("kind"), F.col("id").alias("user"), none.alias("business"), F.array_append("features", F.lit(popularity).cast("float")).alias("factors"))
-            .withColumn("u", number("user")).withColumn("b", F.explode(blocks(businesses)))
+            .withColumn("u", number("user", n_users)).withColumn("b", every(n_businesses))
             .unionByName(businesses.select(F.lit("business").alias("kind"), none.alias("user"), F.col("id").alias("business"), F.col("features").alias("factors"))
-                         .withColumn("b", number("business")).withColumn("u", F.explode(blocks(users))))
+                         .withColumn("b", number("business", n_businesses)).withColumn("u", every(n_users)))
             .unionByName(seen.join(users, F.col("user") == F.col("id"), "left_semi").select(
-                F.lit("seen").alias("kind"), "user", "business", F.lit(None).cast("array<float>").alias("factors"), number("user").alias("u"), number("business").alias("b"))))
+                F.lit("seen").alias("kind"), "user", "business", F.lit(None).cast("array<float>").alias("factors"),
+                number("user", n_users).alias("u"), number("business", n_businesses).alias("b"))))
     best = rows.groupBy("u", "b").applyInPandas(_best_of_block(k), "user int, business int, score double")
     return top_k_per_group(best, ["user"], [F.desc("score"), F.col("business")], k)
 
 
 def recommend_businesses(reviews: DataFrame, k: int = 10, rank: int = 16, rounds: int = 10, weight: float = 4.0,
-                         regularization: float = 0.05, block: int = 4096, trial_users: int = 2000) -> DataFrame:
+                         regularization: float = 0.05, block: int = 32_768, trial_users: int = 2000) -> DataFrame:
     """(user_id, position, business_id, score): ``k`` businesses that each reviewer hasn't reviewed and would like.
 
     Reviewers and businesses get factors by alternating least squares. Every review shows that a reviewer likes a

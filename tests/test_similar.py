@@ -1,13 +1,16 @@
 """Shared reviewers and recommendations, on rows made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reviewscope.operators.similar import recommend_businesses, similar_businesses
+from reviewscope.operators.similar import _best_of_block, recommend_businesses, similar_businesses
 
 
 def brute_force(rows, k):
@@ -59,6 +62,27 @@ def test_recommendations_follow_taste(spark):
     assert hits > 150 and hits > 2 * len(held_out & by_count)
 
 
+@pytest.mark.parametrize("popularity", [0.0, 10.0])
+def test_best_of_a_block_without_all_its_scores(popularity):
+    """Equal to scoring every pair, in a fraction of the memory that all pairs take."""
+    rng = np.random.default_rng(5)
+    tastes, offers = (rng.normal(size=(6000, 5)).astype("float32") for _ in range(2))
+    tastes[:, -1], offers[:, -1] = popularity, rng.random(6000) ** 8
+    scores = tastes @ offers.T
+    seen = np.argsort(-scores[:3000], axis=1)[:, :2]  # half of the users have seen their two best
+    rows = pd.concat([pd.DataFrame({"kind": "user", "user": range(6000), "factors": list(tastes)}), pd.DataFrame({"kind": "business", "business": range(6000), "factors": list(offers)}),
+                      pd.DataFrame({"kind": "seen", "user": np.repeat(np.arange(3000), 2), "business": seen.ravel()})], ignore_index=True)
+    np.put_along_axis(scores[:3000], seen, -np.inf, 1)
+    tracemalloc.start()
+    found = _best_of_block(10)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < scores.nbytes
+    found = found.sort_values(["user", "score"], ascending=[True, False])
+    assert np.allclose(found.score.to_numpy().reshape(6000, 10), -np.sort(-scores, axis=1)[:, :10], rtol=1e-4, atol=1e-5)
+    assert np.allclose(found.score, scores[found.user.astype(int), found.business.astype(int)], rtol=1e-4, atol=1e-5)
+
+
 def test_recommendations_without_reviews(spark):
     assert recommend_businesses(spark.createDataFrame([(None, "b", 1.0)], "user_id string, business_id string, stars double")).collect() == []
     alone = spark.createDataFrame([("u", "b", 1.0)], "user_id string, business_id string, stars double")

@@ -43,6 +43,14 @@ def test_a_busy_reviewer_makes_few_pairs(spark):
     assert found.count() == 10_000 and found.where("similarity <> 1 / 5").isEmpty()
 
 
+def test_many_sets_of_busy_reviewers(spark):
+    """Seven reviewers of half of all businesses each, so that nearly every set of them occurs."""
+    rng = random.Random(1)
+    rows = [(f"busy{user}", f"b{n}") for user in range(7) for n in range(600) if rng.random() < 0.5] + [(f"u{n}-{m}", f"b{n}") for n in range(600) for m in range(rng.randrange(4))]
+    found = similar_businesses(spark.createDataFrame(rows, "user_id string, business_id string"), 4, 100).collect()
+    assert {(r.business_id, r.position): (r.other_business_id, r.n_shared, r.similarity) for r in found} == brute_force(rows, 4)
+
+
 def test_recommendations_follow_taste(spark):
     """Reviewers who like one of four kinds of business get the rest of that kind, before the businesses that everybody reviews."""
     rng = random.Random(3)

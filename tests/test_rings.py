@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
 
-from reviewscope.operators.rings import reviewer_rings
+from reviewscope.operators.rings import linked_reviewers, reviewer_rings
 
 
 def plain_rings(rows):
@@ -47,3 +48,19 @@ def test_rings_equal_a_plain_search(spark, seed):
     found = {r.user_id: (r.ring_id, r.n_member, r.n_link) for r in reviewer_rings(reviews).collect()}
     want = plain_rings([(u, b, days[d]) for u, b, d in rows])
     assert found == want and {f"ring{n}-{m}" for n in range(3) for m in range(4)} <= found.keys()
+
+
+@pytest.mark.parametrize("crowd, regular", [(3, 100), (3, 4)])
+def test_links_at_crowded_businesses(spark, crowd, regular):
+    """Links don't depend on which businesses count as crowded and which reviewers as regulars."""
+    rng = random.Random(crowd + regular)
+    rows = {(f"u{rng.randrange(40)}", f"b{min(rng.randrange(12), rng.randrange(12))}", rng.randrange(300)) for _ in range(200)}
+    rows |= {("always", f"b{n % 4}", n) for n in range(0, 300, 3)}
+    seen = {}
+    for user, business, day in rows:
+        seen.setdefault(user, {}).setdefault(business, []).append(day)
+    near = lambda a, b, shop: any(abs(x - y) <= 30 for x in seen[a][shop] for y in seen[b][shop])
+    want = {(a, b) for a, b in combinations(sorted(seen), 2) if sum(near(a, b, shop) for shop in seen[a].keys() & seen[b].keys()) >= 2}
+    reviews = spark.createDataFrame([(u, b, str(datetime(2021, 1, 1) + timedelta(d))) for u, b, d in rows], "user_id string, business_id string, date string")
+    found = [tuple(row) for row in linked_reviewers(reviews, 30, crowd, regular).select("u", "v").collect()]
+    assert len(found) == len(want) and set(found) == want

@@ -8,7 +8,8 @@ large the data grows. Fitting runs as distributed tree-aggregated gradient steps
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.dates import review_year
+from reviewscope.operators.term_counts import TermCounts
 
 NUM_FEATURES = 1 << 16
 
@@ -40,14 +42,29 @@ def _features(num_features: int = NUM_FEATURES) -> list:
     ]
 
 
+def _spread(reviews: DataFrame) -> DataFrame:
+    """The reviews over all cores, as a large file may be a single scan task."""
+    return reviews.hint("rebalance")
+
+
+def _fit(train: DataFrame, learner, num_features: int) -> PipelineModel:
+    """The learner on the weighted terms of ``text``; every pass over the data reads the terms counted once.
+
+    They are kept on disk, as the learner goes through its own copy in memory many more times.
+    """
+    terms = TermCounts(inputCol="text", outputCol="_tf", numFeatures=num_features)
+    counts = terms.transform(_spread(train.select("text", "label"))).select("_tf", "label").persist(StorageLevel.DISK_ONLY)
+    fitted = Pipeline(stages=[IDF(inputCol="_tf", outputCol="features", minDocFreq=2), learner]).fit(counts)
+    counts.unpersist()
+    return PipelineModel([terms, *fitted.stages])
+
+
 def fit_star_regressor(train: DataFrame, reg_param: float = 0.3, max_iter: int = 20,
                        num_features: int = NUM_FEATURES):
     """A model predicting stars from text (least squares with a ridge penalty)."""
     label = train.withColumn("label", F.col("stars").cast("double"))
-    model = Pipeline(stages=_features(num_features) + [
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
-                         maxIter=max_iter)]).fit(label)
-    return model
+    return _fit(label, LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
+                                        maxIter=max_iter), num_features)
 
 
 def fit_positive_classifier(train: DataFrame, threshold: float = 4.0, reg_param: float = 0.01,
@@ -62,7 +79,7 @@ def fit_positive_classifier(train: DataFrame, threshold: float = 4.0, reg_param:
 
 def predict_stars(model, test: DataFrame) -> DataFrame:
     """(review_id, predicted_stars): the mean prediction over an id's rows, held to 1..5."""
-    scored = model.transform(test.select("review_id", "text"))
+    scored = model.transform(_spread(test.select("review_id", "text")))
     per_id = scored.groupBy("review_id").agg(F.avg("prediction").alias("_p"))
     held = F.least(F.greatest(F.col("_p"), F.lit(1.0)), F.lit(5.0))
     return per_id.select("review_id", held.alias("predicted_stars"))

@@ -36,3 +36,18 @@ def test_positive_classifier_auc(split):
     wins = sum((p > q) + 0.5 * (p == q) for p in positives for q in negatives)
     assert wins / (len(positives) * len(negatives)) >= 0.85
     assert all(0.0 <= r["p_positive"] <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("fit", [text_models.fit_star_regressor])
+def test_each_training_text_is_read_once(spark, fit):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        read.add(1)
+        return text
+
+    texts = [("good food", 5.0), ("bad food", 1.0), ("good, good place", 4.0), ("a bad place", 2.0)] * 5
+    train = spark.createDataFrame(texts, "text string, stars double").withColumn("text", noted.asNondeterministic()("text"))
+    fit(train, max_iter=3, num_features=64)
+    assert read.value == len(texts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -32,16 +32,6 @@ def split_by_year(reviews: DataFrame, last_training_year: int = 2020) -> tuple[D
     return train.drop("_year"), test.drop("_year")
 
 
-def _features(num_features: int = NUM_FEATURES) -> list:
-    return [
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
-    ]
-
-
 def _spread(reviews: DataFrame) -> DataFrame:
     """The reviews over all cores, as a large file may be a single scan task."""
     return reviews.hint("rebalance")
@@ -71,10 +61,8 @@ def fit_positive_classifier(train: DataFrame, threshold: float = 4.0, reg_param:
                             max_iter: int = 20, num_features: int = NUM_FEATURES):
     """A model of P(stars >= threshold) from text (logistic regression)."""
     label = train.withColumn("label", (F.col("stars") >= threshold).cast("double"))
-    model = Pipeline(stages=_features(num_features) + [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                           maxIter=max_iter)]).fit(label)
-    return model
+    return _fit(label, LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+                                          maxIter=max_iter), num_features)
 
 
 def predict_stars(model, test: DataFrame) -> DataFrame:
@@ -87,7 +75,7 @@ def predict_stars(model, test: DataFrame) -> DataFrame:
 
 def predict_positive(model, test: DataFrame) -> DataFrame:
     """(review_id, p_positive): the mean probability over an id's rows."""
-    scored = model.transform(test.select("review_id", "text"))
+    scored = model.transform(_spread(test.select("review_id", "text")))
     positive = vector_to_array("probability")[1]
     return scored.groupBy("review_id").agg(F.avg(positive).alias("p_positive"))
 

@@ -38,7 +38,7 @@ def test_positive_classifier_auc(split):
     assert all(0.0 <= r["p_positive"] <= 1.0 for r in rows)
 
 
-@pytest.mark.parametrize("fit", [text_models.fit_star_regressor])
+@pytest.mark.parametrize("fit", [text_models.fit_star_regressor, text_models.fit_positive_classifier])
 def test_each_training_text_is_read_once(spark, fit):
     read = spark.sparkContext.accumulator(0)
 

review_search: shuffle each review's text once and its words once

Symptom: building and searching the index shuffled 24 times the size of the feed.
Evidence: over 90,000 feed lines (15 MB) 351 MB were written to shuffles and 356 MB read. Texts were merged twice per batch, and every word was shuffled twice, each time with its review's full time of arrival.
Fix: the merged texts are kept on disk while a batch is indexed, words are counted where the merge leaves each review, and only the documents table holds times of arrival. A search shares one shuffle of the documents and broadcasts only tables with a row per searched word. Indexes stored earlier can still be searched.
Effect: at 1 GB of input CPU 762 -> 696 s, shuffle 5.11 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 236 -> 239 MB; at 6 GB of input CPU 2802 -> 1578 s, shuffle 30.22 -> 6.87 GB, spill 11.84 -> 0.00 GB, read 3.26 -> 7.19 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 1023 -> 436 MB; with hot keys, at 1 GB of input CPU 744 -> 608 s, shuffle 5.11 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.22 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 236 -> 239 MB.

@@ -26,12 +26,15 @@ def feed_objects(lines: DataFrame, fields) -> DataFrame:
 
 def merge_latest(objects: DataFrame, key: str, value_columns: list[str]) -> DataFrame:
     """One row per non-null ``key``: ``value_columns`` of its latest object by arrival order,
-    plus the order columns and ``line_id``."""
+    plus the order columns and ``line_id``.
+
+    The key comes from the grouping itself, so Spark knows that the rows lie together by key, and
+    what is then grouped by key needs no shuffle of its own."""
     carried = value_columns + [c for c in ["line_id"] + ARRIVAL_ORDER if c not in value_columns]
     latest = (objects.where(F.col(key).isNotNull())
               .groupBy(key)
               .agg(F.max_by(F.struct(*carried), F.struct(*ARRIVAL_ORDER)).alias("_latest")))
-    return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in carried])
+    return latest.select(*[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in carried])
 
 
 def merge_batch(current: DataFrame | None, batch_objects: DataFrame, key: str,

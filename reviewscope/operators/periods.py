rating_change_points: pass businesses as Arrow tables and search days in blocks

Symptom: most of the CPU time went into Python, far more than the search for periods needs.
Evidence: over 400,000 reviews the query took 791 CPU seconds per GB, 647 of them in Python. The search itself was about a tenth of that; the rest was making and converting a data frame for each of 12,303 businesses.
Fix: each business reaches the search as an Arrow table, and the search works out the distances for 16 days at a time with the same arithmetic.
Effect: at 1 GB of input CPU 635 -> 318 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2980 -> 1065 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 233 -> 73 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 518 -> 333 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -7,7 +7,7 @@ however many reviews it gets.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,20 +38,28 @@ def review_bursts(posted: DataFrame, gap_days: int = 7, least: int = 3) -> DataF
     return runs.where(F.col("n_review") >= least).drop("run")
 
 
-def best_division(counts: np.ndarray, sums: np.ndarray, squares: np.ndarray, penalty: float) -> list[int]:
+def best_division(counts: np.ndarray, sums: np.ndarray, squares: np.ndarray, penalty: float, block: int = 16) -> list[int]:
     """Where the periods start if the days' values are divided at the lowest cost.
 
     The cost is the squared distance of all values to their period's mean, plus ``penalty`` for each period after
-    the first. A start that is dearer now than the best division up to here can never be the best again.
+    the first. A start that is dearer now than the best division up to here can never be the best again. The distances
+    within all periods that end in the same ``block`` of days are worked out together.
     """
     n, total, square = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (counts, sums, squares))
-    best, before, starts = np.full(len(n), -penalty), np.zeros(len(n), int), np.array([0])
-    for end in range(1, len(n)):
-        within = square[end] - square[starts] - (total[end] - total[starts]) ** 2 / (n[end] - n[starts])
-        cost = best[starts] + within
-        least = int(np.argmin(cost))
-        best[end], before[end] = cost[least] + penalty, starts[least]
-        starts = np.append(starts[cost <= best[end] + 1e-9], end)
+    best, before, starts = np.full(len(n), -penalty), np.zeros(len(n), int), np.array([], int)
+    for first in range(1, len(n), block):
+        ends = np.arange(first, min(first + block, len(n)))
+        older, starts = len(starts), np.concatenate([starts, ends - 1])
+        to = ends[:, None]
+        within = square[to] - square[starts] - (total[to] - total[starts]) ** 2 / np.maximum(n[to] - n[starts], 1)
+        dropped = np.zeros(len(starts), bool)
+        for row, end in enumerate(ends.tolist()):
+            past = slice(older + row + 1)
+            cost = np.where(dropped[past], np.inf, best[starts[past]] + within[row, past])
+            least = cost.argmin()
+            best[end], before[end] = cost[least] + penalty, starts[least]
+            dropped[past] = ~(cost <= best[end] + 1e-9)
+        starts = starts[~dropped]
     edges = [int(before[-1])]
     while edges[-1]:
         edges.append(int(before[edges[-1]]))
@@ -68,12 +76,15 @@ def rating_periods(reviews: DataFrame, penalty: float = 20.0) -> DataFrame:
     days = rated.groupBy("business_id", F.to_date(F.substring("date", 1, 10)).alias("day")).agg(
         F.count("*").alias("n"), F.sum("stars").alias("total"), F.sum(F.col("stars") * F.col("stars")).alias("squares"))
 
-    def divide(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("day")
-        starts = best_division(rows.n.to_numpy(), rows.total.to_numpy(), rows.squares.to_numpy(), penalty)
-        ends = np.array([*starts[1:], len(rows)]) - 1
-        counts, sums = (np.add.reduceat(column.to_numpy(), starts) for column in (rows.n, rows.total))
-        return pd.DataFrame({"business_id": rows.business_id.iloc[0], "period": np.arange(1, len(starts) + 1), "first_day": rows.day.to_numpy()[starts],
-                             "last_day": rows.day.to_numpy()[ends], "n_review": counts, "avg_stars": sums / counts})
-
-    return days.groupBy("business_id").applyInPandas(divide, "business_id string, period bigint, first_day date, last_day date, n_review bigint, avg_stars double")
+    def divide(rows: pa.Table) -> pa.Table:
+        day, n, total, squares = (rows[name].to_numpy() for name in ("day", "n", "total", "squares"))
+        order = np.argsort(day)
+        day, n, total, squares = day[order], n[order], total[order], squares[order]
+        starts = best_division(n, total, squares, penalty)
+        ends = np.array([*starts[1:], len(day)]) - 1
+        counts, sums = np.add.reduceat(n, starts), np.add.reduceat(total, starts)
+        return pa.table({"business_id": pa.repeat(rows["business_id"][0], len(starts)), "period": np.arange(1, len(starts) + 1), "first_day": day[starts],
+                         "last_day": day[ends], "n_review": counts, "avg_stars": sums / counts})
+
+    # Most businesses have few days, so what each of them costs besides the search counts. Arrow tables cost a fraction of data frames.
+    return days.groupBy("business_id").applyInArrow(divide, "business_id string, period bigint, first_day date, last_day date, n_review bigint, avg_stars double")

@@ -4,9 +4,10 @@ import random
 from datetime import datetime, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from reviewscope.operators.periods import postings, rating_periods, review_bursts
+from reviewscope.operators.periods import best_division, postings, rating_periods, review_bursts
 
 
 def test_bursts_equal_a_walk_through_all_postings(spark):
@@ -57,3 +58,23 @@ def test_periods_equal_an_exhaustive_search(spark, shift):
         for r, a, b in zip(found[name], [0, *cuts], [*cuts, 9], strict=True):
             values = [v + shift for day in days[a:b] for v in day]
             assert (r.last_day.day, r.n_review, r.avg_stars) == (b, len(values), pytest.approx(sum(values) / len(values)))
+
+
+def test_division_of_long_histories_equals_trying_every_start():
+    """Made-up days with levels that change or repeat, over more days than are worked out together."""
+    rng = np.random.default_rng(4)
+    for n_day in (1, 2, 64, 65, 200):
+        values = [rng.choice([1.0, 2.0] if day // 30 % 2 else [4.0, 5.0], rng.integers(1, 5)) for day in range(n_day)]
+        counts, sums, squares = (np.array([f(v) for v in values]) for f in (len, np.sum, lambda v: np.sum(v * v)))
+        lowest = [-5.0]
+        for end in range(1, n_day + 1):
+            lowest.append(5 + min(lowest[start] + np.var(all_ := np.concatenate(values[start:end])) * len(all_) for start in range(end)))
+        starts = best_division(counts, sums, squares, 5.0)
+        parts = [np.concatenate(values[a:b]) for a, b in zip(starts, [*starts[1:], n_day], strict=True)]
+        assert starts[0] == 0 and sum(np.var(p) * len(p) + 5 for p in parts) - 5 == pytest.approx(lowest[-1])
+        assert len(starts) == -(-n_day // 30)
+
+
+def test_businesses_reach_the_search_without_data_frames(spark):
+    found = rating_periods(spark.createDataFrame([("b", "2020-01-01 00:00:00", 1.0)], "business_id string, date string, stars double"))
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,7 @@
 """Shared reviewers and recommendations, on rows made up for the tests."""
 
 import random
+import re
 import tracemalloc
 from collections import Counter
 from itertools import permutations
@@ -51,6 +52,24 @@ def test_many_sets_of_busy_reviewers(spark):
     assert {(r.business_id, r.position): (r.other_business_id, r.n_shared, r.similarity) for r in found} == brute_force(rows, 4)
 
 
+def test_odd_ids_and_rows(spark):
+    """Ties go by code point; rows without an id and repeated rows change nothing."""
+    ids = ["a", "B", "10", "9", "é", "\uffee", "\U0001f35c", " a"]
+    rows = [("u", b) for b in ids] + [("v", b) for b in ids[:3]] + [("alone", "alone"), ("u", "a"), ("u", None), (None, "a"), (None, None)]
+    for busy in (300, 2):
+        found = similar_businesses(spark.createDataFrame(rows, "user_id string, business_id string"), 5, busy).collect()
+        assert {(r.business_id, r.position): (r.other_business_id, r.n_shared, r.similarity) for r in found} == brute_force(rows, 5)
+        assert len(found) == 8 * 5
+    assert similar_businesses(spark.createDataFrame(rows[-3:], "user_id string, business_id string")).collect() == []
+
+
+def test_pairs_are_shuffled_once_to_be_counted_and_without_ids(spark):
+    found = similar_businesses(spark.createDataFrame([("u", "a"), ("u", "b")], "user_id string, business_id string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(business#\d+, other#\d+,", plan)) == 1
+    assert not re.search(r"Exchange hashpartitioning\(business_id#\d+, other", plan)
+
+
 def test_recommendations_follow_taste(spark):
     """Reviewers who like one of four kinds of business get the rest of that kind, before the businesses that everybody reviews."""
     rng = random.Random(3)
